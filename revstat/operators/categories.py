@@ -42,7 +42,8 @@ def category_ratings(reviews: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
-def _entry_multiplicity(business: DataFrame) -> DataFrame:
+def entry_multiplicity(business: DataFrame) -> DataFrame:
+    """(business_id, category, mult): how often each entry occurs over a business's rows."""
     return business_categories(business).groupBy("business_id", "category").agg(
         F.count(F.lit(1)).alias("mult")
     )
@@ -57,7 +58,7 @@ def category_sums(rated: DataFrame, business: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s")
     )
     return (
-        per_business.join(_entry_multiplicity(business), "business_id")
+        per_business.join(entry_multiplicity(business), "business_id")
         .groupBy("category")
         .agg(
             F.sum(F.col("n") * F.col("mult")).alias("n_ratings"),
