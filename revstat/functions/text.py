@@ -39,8 +39,15 @@ def normalize_text(c: Column | str) -> Column:
 
 
 def words(c: Column | str) -> Column:
-    """array<string> of the words of a text; null text gives null (no words)."""
-    return F.filter(F.split(normalize_text(c), " +"), lambda w: w != "")
+    """array<string> of the words of a text; null text gives null (no words).
+
+    The words of the normalized text are exactly its runs of letters,
+    lowercased one by one: the runs are bounded by non-letters, which are
+    spaces after cleaning, so the context of a final sigma is the same, and a
+    combining dot produced by lowercasing stays inside its run.  One regular
+    expression pass extracts the runs.
+    """
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"\p{L}+"), 0), lambda w: F.lower(w))
 
 
 def words_keep_empty(c: Column | str) -> Column:
