@@ -55,10 +55,11 @@ def normalized_texts(reviews: DataFrame) -> DataFrame:
 def review_word_stats(reviews: DataFrame) -> DataFrame:
     u = unique_reviews(reviews, "text")
     w = F.coalesce(words("text"), F.array().cast("array<string>"))
-    return u.select(
+    split = u.select("review_id", F.explode(F.array(w)).alias("w"))
+    return split.select(
         "review_id",
-        F.size(w).cast("bigint").alias("n_words"),
-        F.size(F.array_distinct(w)).cast("bigint").alias("n_distinct_words"),
+        F.size("w").cast("bigint").alias("n_words"),
+        F.size(F.array_distinct("w")).cast("bigint").alias("n_distinct_words"),
     )
 
 
@@ -84,7 +85,7 @@ def duplicate_texts(reviews: DataFrame) -> DataFrame:
     """
     u = unique_reviews(reviews, "text")
     keyed = (
-        u.select("review_id", words("text").alias("w"))
+        u.select("review_id", F.explode(F.array(words("text"))).alias("w"))
         .where(F.size("w") > 0)
         .select("review_id", F.sha2(F.concat_ws(" ", "w"), 256).alias("text_key"))
     )

@@ -115,8 +115,11 @@ def with_checks(lines: DataFrame, rules, line_col: str = "line") -> DataFrame:
     ``reason`` is null for usable lines and for blank lines.
     """
     line = F.col(line_col)
-    v = F.try_parse_json(line)
-    df = lines.withColumn("v", v).withColumn("blank", strip_ws(line) == "")
+    # A one-element explode is a Generate node, which evaluates the parse once
+    # per line; as a plain column alias the optimizer would inline the parse
+    # into every check that reads it.
+    df = lines.select("*", F.explode(F.array(F.try_parse_json(line))).alias("v"))
+    df = df.withColumn("blank", strip_ws(line) == "")
     v = F.col("v")
     fvs = {r.name: field(v, r.name) for r in rules}
     missing = [(fvs[r.name].isNull(), r.name) for r in rules]
