@@ -51,7 +51,7 @@ def words(c: Column | str) -> Column:
 
 
 def words_keep_empty(c: Column | str) -> Column:
-    """Words as the second implementation splits them.
+    """Words under the alternative split that keeps a leading empty piece.
 
     Splitting the normalized text on runs of spaces keeps one leading empty
     piece when the text is empty, or when it starts with a space and still

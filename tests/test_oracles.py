@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL on the scale and odd tables."""
+"""Queries against DuckDB SQL stating their results, on the scale and odd tables."""
 
 from __future__ import annotations
 
