@@ -51,3 +51,32 @@ def test_no_python_udfs_and_topk_operator(spark, sf001):
 def test_year_filter_reaches_scan(spark, sf001):
     plan = reviews.review_count_in_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<date:string>" in plan
+
+
+def test_business_refresh_is_idempotent(spark, odd, tmp_path):
+    from revstat.operators.business import business_refresh
+    from revstat.plans.business import business_refresh_upsert
+    from revstat.sources.lines import parse_business_lines
+
+    merged = business_refresh_upsert(spark, odd, target=str(tmp_path / "m1"))
+    export, _ = parse_business_lines(tables.business_lines(spark, odd))
+    again = business_refresh(merged.drop("from_export"), export)
+    key = lambda r: tuple("" if x is None else str(x) for x in r)
+    assert sorted(merged.collect(), key=key) == sorted(again.collect(), key=key)
+    exported = export.select("business_id").distinct().count()
+    assert merged.where("from_export").count() == exported
+    assert merged.where("from_export").select("business_id").distinct().count() == exported
+
+
+def test_partition_report_document(spark, sf001, tmp_path):
+    import json
+
+    saved = layout.partition_report(spark, sf001, threshold=35, target=str(tmp_path / "rep"))
+    doc = json.loads(spark.read.text(str(tmp_path / "rep" / "report")).collect()[0][0])
+    row = saved.collect()[0]
+    assert doc["n_partitions"] == 30 and len(doc["n_items"]) == 30
+    assert doc["n_items"] == list(row.n_items)
+    assert doc["n_items"] == [r.n_items for r in layout.partition_sizes_custom(spark, sf001).orderBy("partition_id").collect()]
+    assert doc["result"] == [[r.business_id, r.n_reviews] for r in row.result]
+    want = sorted(tuple(r) for r in reviews.popular_businesses(spark, sf001, 35).collect())
+    assert [tuple(p) for p in doc["result"]] == want
