@@ -80,8 +80,9 @@ def exact_duplicates(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     )
     repeated = index.where("n > 1").select("bucket", "key")
     texts = docs.select(normal.alias("normal")).select(F.xxhash64("normal").alias("key"), "normal")
+    # Texts meet their keys by key range at any size, as the list of repeated keys grows with the input.
     chains = (
-        texts.join(repeated, "key").groupBy("bucket", "key", "normal").agg(F.count(F.lit(1)).alias("group_size"))
+        texts.join(repeated.hint("merge"), "key").groupBy("bucket", "key", "normal").agg(F.count(F.lit(1)).alias("group_size"))
         .select("key", F.sha2("normal", 256).alias("text_sha256"), "group_size")
     )
     best = F.min(F.struct((-F.col("length")).alias("l"), F.col("doc_id").isNull().alias("u"), F.col("doc_id").alias("keep_id")))
