@@ -163,7 +163,8 @@ def _confirmed_links(docs, classes, loose, minhash, percent, block, block_shingl
             F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side"),
         )
     )
-    texts = docs.join(loose.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The list of grouped documents grows with the input, so it is never sent to every task.
+    texts = docs.join(loose.select(F.col("node").alias("doc_id")).hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     work = texts.join(places, F.col("doc_id") == F.col("node")).select("component", "low", "high", "side", "node", "text")
 
     def compare(table: pa.Table) -> pa.Table:
