@@ -86,7 +86,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = 4096) -> DataFrame:
         .select("key", F.sha2("normal", 256).alias("text_sha256"), "group_size")
     )
     best = F.min(F.struct((-F.col("length")).alias("l"), F.col("doc_id").isNull().alias("u"), F.col("doc_id").alias("keep_id")))
-    stays = rows.join(repeated, "key").groupBy("key", "text_sha256").agg(best.alias("best"))
+    stays = rows.groupBy("key", "text_sha256").agg(best.alias("best"))
     groups = chains.join(stays, ["key", "text_sha256"]).select("key", "text_sha256", "group_size", F.col("best.keep_id").alias("keep_id"), F.lit(True).alias("shared"))
     keep = F.when(F.col("shared"), F.col("keep_id")).otherwise(F.col("doc_id"))
     return (
