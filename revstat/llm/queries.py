@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstat.llm import exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, secrets, toxicity
+from revstat.llm import exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, search, secrets, toxicity
 from revstat.sources.tables import table
 
 
@@ -78,6 +78,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_spans(base), 256).alias("base_sha256"), _spans(F.col("findings")).alias("spans"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for every document whose id is divisible by 20."""
+    docs = table(spark, folder, "documents")
+    return search.top_documents(docs, docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=10)
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_notices(table(spark, folder, "documents"))
