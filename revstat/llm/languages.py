@@ -35,7 +35,7 @@ class TextModel:
         self.languages = [*languages, UNKNOWN]
         share = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * _SIZE))
         # Text that no language explains better than chance is unknown.
-        self.table = np.vstack([share, np.full((1, _SIZE), -np.log(4096))]).T.astype(np.float32).copy()
+        self.table = np.vstack([share, np.full((1, _SIZE), -np.log(_SIZE))]).T.astype(np.float32).copy()
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[str]) -> TextModel:
