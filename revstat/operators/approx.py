@@ -14,8 +14,9 @@ def approx_distinct(df: DataFrame, col: str, alias: str, rsd: float = 0.01) -> D
     return df.agg(F.approx_count_distinct(col, rsd).alias(alias))
 
 
-def approx_distinct_by(df: DataFrame, key: str, col: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).alias(alias))
+def approx_distinct_by(df: DataFrame, key: str, col: str, alias: str, lg_k: int = 14) -> DataFrame:
+    """Estimates per key from sketches that stay small for keys with few values."""
+    return df.groupBy(key).agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).alias(alias))
 
 
 def frequent_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.001,
@@ -53,10 +54,11 @@ def text_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFram
     ``percentile_approx`` keeps a Greenwald-Khanna summary per group whose
     rank error is at most 1/accuracy of the group size.
     """
-    u = unique_reviews(reviews, "stars", "text").where(
-        F.col("stars").isNotNull() & F.col("text").isNotNull()
+    lengths = reviews.select("review_id", "stars", F.length("text").alias("length"))  # copies are then dropped without their texts
+    u = unique_reviews(lengths, "stars", "length").where(
+        F.col("stars").isNotNull() & F.col("length").isNotNull()
     )
-    q = F.percentile_approx(F.length("text"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
     return u.groupBy("stars").agg(q.alias("q")).select(
         "stars",
         F.col("q")[0].cast("bigint").alias("p50"),

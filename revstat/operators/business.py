@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revstat.functions.text import iso_day
+from revstat.functions.text import iso_day, split_categories
 from revstat.operators.categories import distinct_business_categories
 from revstat.operators.counting import unique_reviews
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def orphan_reviews(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Unique reviews whose business_id is not listed."""
     listed = business.select("business_id").distinct()
@@ -82,13 +85,14 @@ def category_rollup(reviews: DataFrame, business: DataFrame) -> DataFrame:
     """Unique review counts for (state, city, category), (state, category),
     (category) and ().
 
-    A review belongs to one business, so the distinct reviews of a group are
+    The combinations of a business are those of its own rows: a category counts
+    only for the places of the rows that list it.  A review belongs to one business, so the distinct reviews of a group are
     the summed reviews of the distinct businesses in it; each grouping set
     deduplicates (business, group) and sums pre-aggregated business counts.
     """
-    cats = distinct_business_categories(business)
-    places = business.select("business_id", "state", "city").distinct()
-    members = places.join(cats, "business_id").distinct()
+    members = (
+        business.select("business_id", "state", "city", F.explode(split_categories("categories")).alias("category")).distinct()
+    )
     per = unique_reviews(reviews, "business_id").groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -114,18 +118,18 @@ def category_rollup(reviews: DataFrame, business: DataFrame) -> DataFrame:
 def late_reviews(reviews: DataFrame, allowed_days: int = 7) -> DataFrame:
     """Unique reviews that arrived more than ``allowed_days`` after their day ended.
 
-    Arithmetic is on epoch seconds, so the result does not depend on the
+    Arithmetic is on epoch microseconds, so the result does not depend on the
     session time zone: a day starts at midnight UTC.
     """
     u = unique_reviews(reviews, "date", "ingested_at")
     day = iso_day("date")
-    start = F.unix_date(F.col("day")).cast("bigint") * 86400
-    t = F.unix_seconds(F.col("ingested_at"))
+    start = F.unix_date(F.col("day")).cast("bigint") * DAY_MICROS
+    t = F.unix_micros(F.col("ingested_at"))
     return (
         u.select("review_id", day.alias("day"), "ingested_at")
         .where(F.col("day").isNotNull())
-        .where(t > start + (int(allowed_days) + 1) * 86400)
-        .select("review_id", "day", "ingested_at", F.floor((t - start) / 86400).cast("bigint").alias("delay_days"))
+        .where(t > start + (int(allowed_days) + 1) * DAY_MICROS)
+        .select("review_id", "day", "ingested_at", F.floor((t - start) / DAY_MICROS).cast("bigint").alias("delay_days"))
     )
 
 

@@ -34,7 +34,7 @@ def in_year(date_col: str, year: str):
 
 
 def review_count_in_year(reviews: DataFrame, year: str) -> DataFrame:
-    return reviews.agg(F.count_if(F.coalesce(in_year("date", year), F.lit(False))).alias("n_reviews"))
+    return reviews.where(in_year("date", year)).agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
 def distinct_count(df: DataFrame, key: str, alias: str) -> DataFrame:

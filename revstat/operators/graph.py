@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstat.operators.ranking import top_k_per_group
 from revstat.sources.storage import shared_root
 
-log = logging.getLogger(__name__)
-
 
 def review_edges(reviews: DataFrame) -> DataFrame:
     """Distinct (user_id, business_id) pairs."""
     return reviews.select("user_id", "business_id").distinct()
 
 
-def connected_components(reviews: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(reviews: DataFrame) -> DataFrame:
     """Label every author and business with the smallest business id of its component.
 
     Labels spread alternately from businesses to authors and back, each node
@@ -33,7 +29,7 @@ def connected_components(reviews: DataFrame, max_rounds: int = 1000) -> DataFram
     edges = review_edges(reviews).checkpoint()
     labels = edges.select("business_id").distinct().withColumn("label", F.col("business_id")).checkpoint()
     user_labels = None
-    for _ in range(max_rounds):
+    while True:
         user_labels = (
             edges.join(labels, "business_id")
             .groupBy("user_id").agg(F.min("label").alias("label"))
@@ -50,8 +46,6 @@ def connected_components(reviews: DataFrame, max_rounds: int = 1000) -> DataFram
         labels = new.select("business_id", "label")
         if changed == 0:
             break
-    else:
-        log.warning("label spreading stopped after %d rounds without converging", max_rounds)
     users = user_labels.select(F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"), F.col("label").alias("component_id"))
     businesses = labels.select(F.lit("business").alias("node_type"), F.col("business_id").alias("node_id"), F.col("label").alias("component_id"))
     return users.unionByName(businesses)

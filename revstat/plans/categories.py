@@ -123,8 +123,7 @@ def category_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CATEGORY_ROLLUP_SQL = (
-    "WITH m AS (SELECT DISTINCT b.business_id, b.state, b.city, e.category FROM business b "
-    "JOIN (" + _ENTRIES + ") e USING (business_id)), "
+    "WITH m AS (SELECT DISTINCT * FROM (" + _ENTRIES.replace("SELECT business_id,", "SELECT business_id, state, city,") + ")), "
     "u AS (SELECT DISTINCT review_id, business_id FROM reviews), "
     "j AS (SELECT u.review_id, m.state, m.city, m.category FROM u JOIN m USING (business_id)) "
     "SELECT (CASE grouping(state, city, category) WHEN 0 THEN 3 WHEN 2 THEN 2 WHEN 6 THEN 1 ELSE 0 END)::INT AS level, "

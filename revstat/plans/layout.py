@@ -50,15 +50,14 @@ def partition_report(spark: SparkSession, folder: str, threshold: int = THRESHOL
                      n_partitions: int = N_PARTITIONS, target: str | None = None) -> DataFrame:
     """Popular businesses and partition sizes under the middle-character layout.
 
-    Rows are placed with ``repartitionById`` and the sizes are read from the
-    actual partitions; the report is written as one JSON document and as a
+    The sizes are counted per bucket, which gives what placing the rows would,
+    without moving them; the report is written as one JSON document and as a
     one-row table, which is returned.
     """
     target = target or run_folder(spark, "partition_report")
     ids = tables.reviews(spark, folder).select("business_id")
-    placed = lops.place_by_bucket(ids, n_partitions)
-    sizes = lops.partition_sizes(placed, n_partitions)
-    popular = popular_businesses(placed, threshold)
+    sizes = lops.bucket_sizes(ids, n_partitions)
+    popular = popular_businesses(ids, threshold)
     report = reports.layout_report(F.lit(n_partitions), sizes, popular)
     write_table(report, f"{target}/table")
     saved = read_table(spark, f"{target}/table")

@@ -109,6 +109,9 @@ def _first(conds: list[tuple[Column, str]]) -> Column:
     return out
 
 
+END = "end of line"
+
+
 def with_checks(lines: DataFrame, rules, line_col: str = "line") -> DataFrame:
     """Add ``v`` (parsed variant), ``blank``, ``reason`` and ``field``.
 
@@ -118,7 +121,13 @@ def with_checks(lines: DataFrame, rules, line_col: str = "line") -> DataFrame:
     # A one-element explode is a Generate node, which evaluates the parse once
     # per line; as a plain column alias the optimizer would inline the parse
     # into every check that reads it.
-    df = lines.select("*", F.explode(F.array(F.try_parse_json(line))).alias("v"))
+    # The line is parsed as the first of two elements, so text after its value
+    # shows.  Of repeated keys the last one counts, as in most JSON readers.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END}"]')))
+    df = lines.select("*", F.explode(F.array(pair)).alias("pair"))
+    alone = (F.try_variant_get("pair", "$[1]", "string") == END) & F.variant_get("pair", "$[2]", "variant").isNull()
+    df = df.select("*", F.explode(F.array(F.when(alone, F.variant_get("pair", "$[0]", "variant")))).alias("v")).drop("pair")
     df = df.withColumn("blank", strip_ws(line) == "")
     v = F.col("v")
     fvs = {r.name: field(v, r.name) for r in rules}

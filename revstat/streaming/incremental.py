@@ -1,19 +1,17 @@
 """Per-category rating totals merged by monthly batches of arrivals.
 
-State is a folder of merge runs.  A run merges every month not merged
-before, in month order, and is written by a single Spark job as
-``<state>/run=<first>_<last>/month=<m>/`` with three kinds of rows:
+State is a folder of merge runs, numbered in the order they ran.  A run takes
+the reviews whose ids no earlier run recorded, whatever month they arrived in,
+and is written by a single Spark job as ``<state>/run=<number>/month=<m>/``
+with three kinds of rows:
 
-``id``     the review ids month m added (each id in the first month it arrived);
-``delta``  month m's additions per category (n_ratings, sum_stars);
+``id``     the review ids the run added, under the first month each arrived in;
+``delta``  the run's additions per category and month (n_ratings, sum_stars);
 ``total``  the totals after the run, stored under its last month.
 
-The job's ``_SUCCESS`` marker commits the run: months of uncommitted runs
-count as not merged, so a run that failed part way is simply redone, and a
-month merged before is skipped.  Ids of merged months are anti-joined away,
-so a review counts once across all batches.  A monthly schedule merges one
-month per run; a backfill merges all pending months in one pass with the
-same result as merging them one at a time, since totals are sums.
+The job's ``_SUCCESS`` marker commits the run, so a run that failed part way
+is simply redone.  Only recorded ids decide what is new: a month may be merged
+in parts and months may come in any order, with the totals of a single run.
 """
 
 from __future__ import annotations
@@ -22,11 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.operators.categories import entry_multiplicity
+from revstat.sources.storage import run_folder
 
 STATE_SCHEMA = "kind string, category string, n_ratings bigint, sum_stars double, review_id string, month string"
 TOTALS_SCHEMA = "category string, n_ratings bigint, sum_stars double, mean_stars double"
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows from a written table, so that every later step sees the same ones."""
+    path = run_folder(rows.sparkSession, "merge")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def arrival_month(col: str = "ingested_at"):
     """'YYYY-MM' of a timestamp in UTC, independent of the session time zone."""
     days = F.floor(F.unix_seconds(F.col(col)) / 86400).cast("int")
@@ -55,38 +61,24 @@ def committed_runs(spark: SparkSession, state: str) -> list[str]:
 def _state(spark: SparkSession, runs: list[str]) -> DataFrame:
     if not runs:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(*runs).withColumn("month", F.col("month").cast("string"))
-
-
-def merged_months(spark: SparkSession, state: str) -> list[str]:
-    fs, _ = _fs(spark, state)
-    out = set()
-    for run in committed_runs(spark, state):
-        _, p = _fs(spark, run)
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("month="):
-                out.add(name[len("month="):])
-    return sorted(out)
+    folder = runs[0].rsplit("/", 1)[0]
+    return spark.read.option("basePath", folder).parquet(*runs).drop("run").withColumn("month", F.col("month").cast("string"))
 
 
 def merge_pending_months(spark: SparkSession, reviews: DataFrame, business: DataFrame, state: str) -> list[str]:
-    """Merge every arrival month of ``reviews`` not merged yet; return those months."""
-    done = merged_months(spark, state)
-    months = sorted(r[0] for r in reviews.select(arrival_month().alias("m")).distinct().collect() if r[0])
-    pending = [m for m in months if m not in done]
-    if not pending:
-        return []
+    """Merge the reviews not merged before; return the months that they arrived in."""
     runs = committed_runs(spark, state)
     rows = (
         reviews.select("review_id", "business_id", "stars", arrival_month().alias("month"))
-        .where(F.col("month").isin(pending))
         .groupBy("review_id")
         .agg(F.min_by(F.struct("business_id", "stars"), F.col("month")).alias("r"), F.min("month").alias("month"))
         .select("review_id", "r.business_id", "r.stars", "month")
     )
     prior = _state(spark, runs)
-    rows = rows.join(prior.where(F.col("kind") == "id").select("review_id"), "review_id", "left_anti")
+    rows = written(rows.join(prior.where(F.col("kind") == "id").select("review_id"), "review_id", "left_anti"))
+    months = sorted(r[0] for r in rows.select("month").distinct().collect())
+    if not months:
+        return []
     rated = rows.where(F.col("stars").isNotNull())
     per = rated.groupBy("month", "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
     deltas = (
@@ -109,10 +101,10 @@ def merge_pending_months(spark: SparkSession, reviews: DataFrame, business: Data
         .unionByName(deltas.select(F.lit("delta").alias("kind"), "category", "n_ratings", "sum_stars",
                                    null_s.alias("review_id"), "month"))
         .unionByName(totals.select(F.lit("total").alias("kind"), "category", "n_ratings", "sum_stars",
-                                   null_s.alias("review_id"), F.lit(pending[-1]).alias("month")))
+                                   null_s.alias("review_id"), F.lit(months[-1]).alias("month")))
     )
-    out.write.mode("overwrite").partitionBy("month").parquet(f"{state}/run={pending[0]}_{pending[-1]}")
-    return pending
+    out.write.mode("overwrite").partitionBy("month").parquet(f"{state}/run={len(runs):08d}")
+    return months
 
 
 def _latest_totals(spark: SparkSession, runs: list[str]) -> DataFrame:

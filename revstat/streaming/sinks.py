@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revstat.sources.storage import folder_exists
+
 
 class EpochLog:
     """A table written as one Parquet folder per micro-batch (``epoch=<id>``).
@@ -20,13 +22,10 @@ class EpochLog:
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        reader = spark.read
-        try:
-            return reader.parquet(self.path)
-        except Exception:
-            if schema is None:
-                raise
+        """All batches; before the first one an empty table of ``schema``.  Unreadable data is an error."""
+        if schema is not None and not folder_exists(spark, self.path):
             return spark.createDataFrame([], schema + ", epoch bigint")
+        return spark.read.parquet(self.path)
 
     def latest(self, spark: SparkSession, keys: list[str], schema: str | None = None) -> DataFrame:
         """The value of the latest batch for every key."""

@@ -5,9 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
@@ -18,6 +15,8 @@ from pyspark.sql import SparkSession
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -55,31 +54,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the scale folders")
     return path
-
-
-def norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm_value(x) for x in v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(norm_value(x) for x in r) for r in df.collect()), key=repr)
-
-
-def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(a, key=repr) == sorted(b, key=repr)

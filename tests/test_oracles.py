@@ -9,7 +9,7 @@ import pytest
 
 from revstat.plans import business, categories, layout, reviews, text
 
-from conftest import norm_value, rows_of
+from row_compare import norm_value, rows_of
 
 TABLES = ["reviews", "business", "stopwords", "review_lines", "business_lines"]
 
