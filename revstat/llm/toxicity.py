@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 32
+PADDING = -20.0  # log-odds of places without a word
 _EDGE = re.compile(r"^\W+|\W+$")
 
 
@@ -56,7 +57,7 @@ class TokenModel:
 
     def emission(self, words: list[str]) -> np.ndarray:
         get = self.weights.get
-        return np.array([self.bias + sum(get(f, 0.0) for f in features(w)) for w in words])
+        return np.array([self.bias + sum(get(f, 0.0) for f in features(w)) if w else PADDING for w in words])
 
 
 def without_copies(texts: list[list[str]], anchors: int = 4) -> list[int]:
@@ -130,7 +131,7 @@ def train(texts: list[str], toxic: list[bool], steps: int = 60, rate: float = 0.
     pairs = np.array([[((state[:, :-1] == i) & (state[:, 1:] == j)).sum() for j in (0, 1)] for i in (0, 1)], float)
     squares, bias_sq, move_sq = np.full(len(weight), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(steps):
-        emission = np.where(real, bias + weight[ids].sum(axis=2), -20.0)  # padding is never toxic
+        emission = np.where(real, bias + weight[ids].sum(axis=2), PADDING)
         p, expected = chain_marginals(emission, move)
         error = np.where(real, gold - p, 0.0)
         slope = np.bincount(ids.ravel(), np.repeat(error.ravel(), width), len(weight)) - decay * len(rows) * weight / 100
@@ -174,11 +175,11 @@ def score_texts(texts: pa.Array, model: TokenModel | None) -> tuple[np.ndarray,
     rows = -(-sizes // WINDOW)
     first = np.concatenate([[0], np.cumsum(rows)]) * WINDOW
     place = np.arange(len(at)) + np.repeat(first[:-1] - bounds[:-1], sizes)
-    grid = np.full(first[-1], -20.0)
+    grid = np.full(first[-1], PADDING)
     grid[place] = emission[at]
     p = chain_marginals(grid.reshape(-1, WINDOW), model.move)[0].ravel()[place]
     filled = sizes > 0
-    score[filled] = np.maximum.reduceat(p, bounds[:-1][filled])
+    score[filled] = np.maximum.reduceat(p, bounds[:-1][filled]).round(6)
     hits = np.flatnonzero(p >= 0.5)
     if len(hits):
         size = pc.utf8_length(coded.dictionary).to_numpy()[at]
