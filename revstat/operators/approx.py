@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstat.operators.counting import unique_reviews
@@ -20,31 +20,20 @@ def approx_distinct_by(df: DataFrame, key: str, col: str, alias: str, lg_k: int
 
 
 def frequent_words(reviews: DataFrame, stopwords: DataFrame, share: float = 0.001,
-                   support: float = 0.0009) -> DataFrame:
+                   tracked: int = 45000) -> DataFrame:
     """Words holding at least ``share`` of all word occurrences.
 
-    Candidates come from ``freqItems`` (a Karp-Papadimitriou-Shenker
-    frequent-items summary of at most 1/support entries per task, merged into
-    one summary of the same bound), which returns every word above
-    ``support`` with possible false positives.  Only those candidates are then
-    counted, with the occurrence total N in the same pass, and kept when they
-    reach ``share * N``.  The candidate list is bounded by 1/support entries,
-    so broadcasting it is safe at any data size.
+    One pass feeds a frequent-items sketch of ``tracked`` words per task and
+    counts all occurrences.  An estimate is never below the true count and
+    at most 3.5 / 65,536 of all occurrences above it (the sketch rounds its
+    size up to a power of two), so every word of ``share`` is found.  At most
+    1 / share words can have it, which bounds the list that is unfolded.
     """
     occ = word_occurrences(reviews.select("text"), stopwords)
-    summary = occ.stat.freqItems(["word"], support)
-    cands = summary.select(F.explode(F.col("word_freqItems")).alias("word")).distinct()
-    marked = occ.join(F.broadcast(cands.withColumn("cand", F.lit(True))), "word", "left")
-    counted = marked.groupBy(F.when(F.col("cand"), F.col("word")).alias("word")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    # ``counted`` has at most one row per candidate plus one for all other
-    # words, so a window over all of it is a single small task.
-    total = F.sum("n").over(Window.partitionBy())
-    return (
-        counted.withColumn("total", total)
-        .where(F.col("word").isNotNull() & (F.col("n") >= F.col("total") * share))
-        .select("word", F.col("n").cast("bigint").alias("n_est"))
+    k = int(1.2 / share) + 1
+    top = occ.agg(F.expr(f"approx_top_k(word, {k}, {int(tracked)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return top.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * share).select(
+        F.col("t.item").alias("word"), F.col("t.count").alias("n_est")
     )
 
 

@@ -62,11 +62,10 @@ SELECT business_id, site_stars, n_reviews, review_mean, review_mean - site_stars
 def business_refresh_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the later export into the stored listing and write the result.
 
-    Unusable export lines go to a quarantine table beside the result.
+    The export is parsed once; its unusable lines stay in a quarantine beside the result.
     """
     target = target or run_folder(spark, "business_refresh_upsert")
-    export, rejected = lines.parse_business_lines(tables.business_lines(spark, folder))
-    write_table(rejected, f"{target}/quarantine")
+    export, _ = lines.store_lines(tables.business_lines(spark, folder), lines.BUSINESS_ID_RULES, lines.business_fields(), f"{target}/export")
     merged = bops.business_refresh(tables.business(spark, folder), export)
     write_table(merged, f"{target}/business")
     return read_table(spark, f"{target}/business")

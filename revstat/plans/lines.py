@@ -6,26 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.sources import lines, tables
-from revstat.sources.sinks import read_table, write_table
 from revstat.sources.storage import run_folder
 
 
 def parse_review_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write usable review lines as a typed table and the rest to a quarantine."""
+    """Typed rows of the usable review lines; the others are quarantined beside them."""
     target = target or run_folder(spark, "parse_review_lines")
-    checked = lines.with_checks(tables.review_lines(spark, folder), lines.REVIEW_RULES)
-    write_table(lines.rejects(checked), f"{target}/quarantine")
-    write_table(lines.review_rows(checked), f"{target}/reviews")
-    return read_table(spark, f"{target}/reviews")
+    return lines.store_lines(tables.review_lines(spark, folder), lines.REVIEW_RULES, lines.review_fields(), f"{target}/reviews")[0]
 
 
 def parse_business_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write usable business lines as a typed table and the rest to a quarantine."""
+    """Typed rows of the usable business lines; the others are quarantined beside them."""
     target = target or run_folder(spark, "parse_business_lines")
-    typed, rejected = lines.parse_business_lines(tables.business_lines(spark, folder))
-    write_table(rejected, f"{target}/quarantine")
-    write_table(typed, f"{target}/business")
-    return read_table(spark, f"{target}/business")
+    return lines.store_lines(tables.business_lines(spark, folder), lines.BUSINESS_ID_RULES, lines.business_fields(), f"{target}/business")[0]
 
 
 def review_line_rejects(spark: SparkSession, folder: str) -> DataFrame:

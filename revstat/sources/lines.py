@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.functions.text import strip_ws
+from revstat.sources.storage import next_numbered
 
 # A string holding a decimal number, such as "4", "4.0", "-1.5e0".
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -165,41 +166,54 @@ def rejects(checked: DataFrame, keep=("line_id", "source_file")) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*cols, "reason", "field")
 
 
-def review_rows(checked: DataFrame) -> DataFrame:
-    """Typed review rows of the usable lines of a full review check."""
+def text_of(name: str) -> Column:
+    return F.variant_get(F.col("v"), f"$.{name}", "string").alias(name)
+
+
+def review_fields() -> list[Column]:
+    """The typed columns of a full review line."""
     v = F.col("v")
-    return usable(checked).select(
-        "line_id",
-        F.variant_get(v, "$.review_id", "string").alias("review_id"),
-        F.variant_get(v, "$.user_id", "string").alias("user_id"),
-        F.variant_get(v, "$.business_id", "string").alias("business_id"),
+    return [
+        text_of("review_id"),
+        text_of("user_id"),
+        text_of("business_id"),
         as_double(field(v, "stars")).alias("stars"),
-        F.variant_get(v, "$.date", "string").alias("date"),
-        F.variant_get(v, "$.text", "string").alias("text"),
+        text_of("date"),
+        text_of("text"),
         as_long(field(v, "useful")).alias("useful"),
         as_long(field(v, "funny")).alias("funny"),
         as_long(field(v, "cool")).alias("cool"),
-    )
-
-
-def parse_review_lines(lines: DataFrame, line_col: str = "line"):
-    """(typed reviews, rejects) of a DataFrame of raw review lines."""
-    checked = with_checks(lines, REVIEW_RULES, line_col)
-    return review_rows(checked), rejects(checked)
+    ]
 
 
-def business_rows(checked: DataFrame) -> DataFrame:
+def business_fields() -> list[Column]:
+    """The typed columns of a business line."""
     v = F.col("v")
-    return usable(checked).select(
-        "line_id",
-        F.variant_get(v, "$.business_id", "string").alias("business_id"),
+    return [
+        text_of("business_id"),
         as_string(field(v, "name")).alias("name"),
         as_string(field(v, "city")).alias("city"),
         as_string(field(v, "state")).alias("state"),
         as_double(field(v, "stars")).alias("stars"),
         as_long(field(v, "is_open")).alias("is_open"),
         as_string(field(v, "categories")).alias("categories"),
-    )
+    ]
+
+
+def review_rows(checked: DataFrame) -> DataFrame:
+    """Typed review rows of the usable lines of a full review check."""
+    return usable(checked).select("line_id", *review_fields())
+
+
+def business_rows(checked: DataFrame) -> DataFrame:
+    """Typed business rows of the usable lines of a business check."""
+    return usable(checked).select("line_id", *business_fields())
+
+
+def parse_review_lines(lines: DataFrame, line_col: str = "line"):
+    """(typed reviews, rejects) of a DataFrame of raw review lines."""
+    checked = with_checks(lines, REVIEW_RULES, line_col)
+    return review_rows(checked), rejects(checked)
 
 
 def parse_business_lines(lines: DataFrame, line_col: str = "line"):
@@ -208,6 +222,25 @@ def parse_business_lines(lines: DataFrame, line_col: str = "line"):
     return business_rows(checked), rejects(checked)
 
 
+def store_lines(lines: DataFrame, rules, fields: list[Column], path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line once into a table at ``path``; return its usable rows and its rejects.
+
+    The table is partitioned by ``usable``: typed rows lie in ``usable=true``,
+    and the quarantine, with reasons, in ``usable=false``.  Blank lines are in
+    neither.
+    """
+    spark = lines.sparkSession
+    judged = with_checks(lines, rules).where(~F.col("blank")).withColumn("usable", F.col("reason").isNull())
+    typed = judged.select("line_id", "source_file", "reason", "field", "usable", F.when(F.col("usable"), F.struct(*fields)).alias("row"))
+    target = next_numbered(spark, path)
+    typed.write.partitionBy("usable").parquet(target)
+    stored = spark.read.schema(typed.schema).parquet(target)
+    return (
+        stored.where("usable").select("line_id", "row.*"),
+        stored.where("not usable").select("line_id", "source_file", "reason", "field"),
+    )
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files as (line_id, source_file, line), one row per line.
 

@@ -39,7 +39,20 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/revstat/{job}/{uuid.uuid4().hex}"
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, in whatever file system it names."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in name order, in whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(f.getPath().toString() for f in found or [])
+
+
+def completed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose Spark job finished, in name order."""
+    return [p.rsplit("/", 1)[0] for p in matching(spark, f"{pattern}/_SUCCESS")]
+
+
+def next_numbered(spark: SparkSession, path: str, prefix: str = "version") -> str:
+    """A folder ``<prefix>=<number>`` under ``path`` above all numbers used there, failed jobs included."""
+    used = matching(spark, f"{path}/{prefix}=*")
+    number = int(used[-1].rsplit("=", 1)[1]) + 1 if used else 0
+    return f"{path}/{prefix}={number:08d}"

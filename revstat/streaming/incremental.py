@@ -10,7 +10,7 @@ with three kinds of rows:
 ``total``  the totals after the run, stored under its last month.
 
 The job's ``_SUCCESS`` marker commits the run, so a run that failed part way
-is simply redone.  Only recorded ids decide what is new: a month may be merged
+is left out and redone.  Only recorded ids decide what is new: a month may be merged
 in parts and months may come in any order, with the totals of a single run.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.operators.categories import entry_multiplicity
-from revstat.sources.storage import run_folder
+from revstat.sources.storage import completed, next_numbered, run_folder
 
 STATE_SCHEMA = "kind string, category string, n_ratings bigint, sum_stars double, review_id string, month string"
 TOTALS_SCHEMA = "category string, n_ratings bigint, sum_stars double, mean_stars double"
@@ -39,23 +39,9 @@ def arrival_month(col: str = "ingested_at"):
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_runs(spark: SparkSession, state: str) -> list[str]:
     """Paths of the runs whose job completed, oldest first."""
-    fs, root = _fs(spark, state)
-    if not fs.exists(root):
-        return []
-    runs = []
-    for st in fs.listStatus(root):
-        p = st.getPath()
-        if p.getName().startswith("run=") and fs.exists(p.suffix("/_SUCCESS")):
-            runs.append(p.toString())
-    return sorted(runs)
+    return completed(spark, f"{state}/run=*")
 
 
 def _state(spark: SparkSession, runs: list[str]) -> DataFrame:
@@ -103,7 +89,7 @@ def merge_pending_months(spark: SparkSession, reviews: DataFrame, business: Data
         .unionByName(totals.select(F.lit("total").alias("kind"), "category", "n_ratings", "sum_stars",
                                    null_s.alias("review_id"), F.lit(months[-1]).alias("month")))
     )
-    out.write.mode("overwrite").partitionBy("month").parquet(f"{state}/run={len(runs):08d}")
+    out.write.partitionBy("month").parquet(next_numbered(spark, state, "run"))
     return months
 
 

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstat.sources.storage import folder_exists
+from revstat.sources.storage import completed, next_numbered
 
 
 class EpochLog:
     """A table written as one Parquet folder per micro-batch (``epoch=<id>``).
 
-    Writing a batch overwrites its own folder only, so replaying a batch
-    after a failure leaves the table as if it had run once.
+    A batch that is replayed after a failure is written again beside its first
+    version, and readers take the newest finished version of every batch, so
+    the table reads as if the batch had run once.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+        batch.write.parquet(next_numbered(batch.sparkSession, f"{self.path}/epoch={int(epoch_id)}"))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches; before the first one an empty table of ``schema``.  Unreadable data is an error."""
-        if schema is not None and not folder_exists(spark, self.path):
+        newest = {p.rsplit("/", 1)[0]: p for p in completed(spark, f"{self.path}/epoch=*/version=*")}
+        if schema is not None and not newest:
             return spark.createDataFrame([], schema + ", epoch bigint")
-        return spark.read.parquet(self.path)
+        return spark.read.option("basePath", self.path).parquet(*newest.values()).drop("version")
 
     def latest(self, spark: SparkSession, keys: list[str], schema: str | None = None) -> DataFrame:
         """The value of the latest batch for every key."""

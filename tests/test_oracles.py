@@ -7,13 +7,14 @@ import os
 import duckdb
 import pytest
 
-from revstat.plans import authors, business, categories, layout, reviews, text
+from revstat.plans import authors, business, categories, guides, layout, reviews, text
 
 from row_compare import norm_value, rows_of
 
 TABLES = ["reviews", "business", "stopwords", "review_lines", "business_lines"]
 
 CASES = {
+    "business_rating_trend": (guides.business_rating_trend, guides.BUSINESS_RATING_TREND_SQL),
     "review_votes_by_rating": (authors.review_votes_by_rating, authors.REVIEW_VOTES_BY_RATING_SQL),
     "business_hours_coverage": (authors.business_hours_coverage, authors.BUSINESS_HOURS_COVERAGE_SQL),
     "review_count": (reviews.review_count, reviews.REVIEW_COUNT_SQL),

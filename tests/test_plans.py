@@ -71,8 +71,10 @@ def test_business_refresh_is_idempotent(spark, odd, tmp_path):
 def test_partition_report_document(spark, sf001, tmp_path):
     import json
 
+    from revstat.sources.sinks import read_report
+
     saved = layout.partition_report(spark, sf001, threshold=35, target=str(tmp_path / "rep"))
-    doc = json.loads(spark.read.text(str(tmp_path / "rep" / "report")).collect()[0][0])
+    doc = json.loads(read_report(spark, str(tmp_path / "rep" / "report")).collect()[0][0])
     row = saved.collect()[0]
     assert doc["n_partitions"] == 30 and len(doc["n_items"]) == 30
     assert doc["n_items"] == list(row.n_items)

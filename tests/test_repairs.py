@@ -61,8 +61,13 @@ def test_arrival_just_after_the_deadline_is_late(spark):
 def test_unreadable_batches_are_an_error(spark, tmp_path):
     log = EpochLog(str(tmp_path / "log"))
     assert log.read(spark, "n bigint").count() == 0
-    (tmp_path / "log" / "epoch=0").mkdir(parents=True)
-    (tmp_path / "log" / "epoch=0" / "part-0.parquet").write_text("damaged for this test")
+    log.write(spark.range(3).toDF("n"), 0)
+    log.write(spark.range(2).toDF("n"), 0)
+    log.write(spark.range(1).toDF("n"), 1)
+    assert sorted(r.n for r in log.rows(spark).collect()) == [0, 0, 1]  # a replayed batch counts once
+    for part in (tmp_path / "log" / "epoch=0").rglob("part-*.parquet"):
+        part.write_text("damaged for this test")
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
     with pytest.raises(Exception):
         log.read(spark, "n bigint").collect()
 
