@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
@@ -42,13 +43,16 @@ def test_recommendations_are_new_and_follow_taste(spark):
 
 
 def test_every_review_has_topics(spark):
-    texts = ["pizza pasta cheese"] * 20 + ["haircut colour salon"] * 20 + ["the", "", None, "rareword"]
+    draw = random.Random(1)
+    food, hair = "pizza pasta cheese tomato oven crust basil olive".split(), "haircut colour salon comb curls dryer fringe shampoo".split()
+    texts = [" ".join(draw.choices(kind, k=20)) for kind in (food, hair) for _ in range(100)] + ["the", "", None, "pizza rareword"]
     reviews = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "review_id string, text string")
     mix, terms = models.review_topics(reviews, spark.createDataFrame([("the",)], "word string"), k=2)
     rows = {r.review_id: r for r in mix.collect()}
     assert len(rows) == len(texts) and all(sum(r.topic_weights) == pytest.approx(1) for r in rows.values())
-    assert rows["40"].topic_weights == rows["42"].topic_weights == [0.5, 0.5]
-    assert rows["0"].topic != rows["20"].topic
+    assert all(rows[i].topic_weights == [0.5, 0.5] for i in ("200", "201", "202"))
+    assert len({rows[str(i)].topic for i in range(100)}) == len({rows[str(i)].topic for i in range(100, 200)}) == 1
+    assert rows["0"].topic != rows["100"].topic
     assert "rareword" in {r.term for r in terms.collect()}
 
 
