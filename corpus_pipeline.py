@@ -43,8 +43,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one of each group of documents whose five-word shingles agree to 80% or more."""
+    return without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

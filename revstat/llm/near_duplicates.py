@@ -105,7 +105,7 @@ def links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], minhash: Mi
     return found
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 32, rows: int = 8, block: int = 1000, block_shingles: int = 1_000_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, bands: int = 48, rows: int = 7, block: int = 1000, block_shingles: int = 1_000_000) -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     ``docs`` needs ``doc_id`` (bigint) and ``text``.  Returns one row per input
@@ -115,8 +115,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 32, rows: i
       large group of copies becomes one node.
     - Classes that share a band of ``rows`` minima are tied to the smallest
       class of that band, one tie per class and band, never all pairs.  With
-      32 bands of 8 minima, two sets at similarity 0.85 share none with a
-      chance of 4 in 100,000.
+      48 bands of 7 minima, two sets at similarity 0.80 share none with a
+      chance of about 1 in 80,000.
     - Ties give loose groups.  Only texts in loose groups are read again; each
       group is compared on signatures and then on full sets, in blocks of about
       ``block`` documents, so no task holds a whole large group.

@@ -30,7 +30,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85% or more."""
-    return near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85)
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), percent=85, bands=32, rows=8)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
