@@ -6,7 +6,7 @@ Parquet before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.llm.exact_duplicates import exact_duplicates
@@ -19,13 +19,38 @@ from revstat.llm.tables import written
 from revstat.sources.tables import table
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``.
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents as a written table with a ``row_key`` that no two rows share.
+
+    A ``doc_id`` may be missing, delivered twice or used for two texts, so
+    stages decide on rows.
+    """
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``dropped``.
 
     The short list is written first, so Spark knows its size and moves the
     texts only when the list is too long to be sent to every task.
     """
-    return docs.join(written(dropped.select("doc_id").where("doc_id is not null").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return rows.join(written(dropped.select("row_key"), "dropped"), "row_key", "left_anti").drop("row_key")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, *first: Column) -> DataFrame:
+    """Keep exactly one row of each group of ``(row_key, group)``.
+
+    The row that comes first by ``first`` stays, then the one with the smallest
+    ``doc_id``; rows without an id come last.
+    """
+    order = F.struct(*(x.alias(f"first_{i}") for i, x in enumerate(first)), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    stays = groups.join(rows.select("row_key", order.alias("order")), "row_key").groupBy("group").agg(F.min("order")["row_key"].alias("row_key"))
+    return without(rows, rows.select("row_key").join(stays, "row_key", "left_anti"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +58,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_text_model(docs)
     if model.languages == [UNKNOWN]:
         return docs
-    found = identify(docs.select(F.col("doc_id").alias("id"), "text", F.col("source").alias("address")), model)
-    return without(docs, found.where(F.col("lang") == UNKNOWN).withColumnRenamed("id", "doc_id"))
+    rows = keyed(docs)
+    found = identify(rows.select(F.col("row_key").alias("id"), "text", F.col("source").alias("address")), model)
+    return without(rows, found.where(F.col("lang") == UNKNOWN).withColumnRenamed("id", "row_key"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all documents that are equal apart from white space."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one of all documents that are equal apart from white space, the longest."""
+    rows = keyed(docs)
+    groups = exact_duplicates(by_key(rows)).select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return one_of_each(rows, groups, -F.char_length(F.coalesce("text", F.lit(""))))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents whose five-word shingles agree to 80% or more."""
-    return without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    rows = keyed(docs)
+    groups = near_duplicates(by_key(rows), percent=80).select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return one_of_each(rows, groups)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

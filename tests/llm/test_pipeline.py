@@ -27,3 +27,18 @@ def test_near_duplicate_stage_links_from_80_percent(spark):
         rows += [(4 * i + 2, " ".join(other)), (4 * i + 3, " ".join(other[:160]))]
     kept = {r.doc_id for r in corpus_pipeline.distinct_contents(spark, frame(spark, rows), "").collect()}
     assert kept == {i for i, _ in rows if i % 4 != 1}
+
+
+def test_duplicate_stages_keep_one_row_of_each_group(spark):
+    """Ids are repeated, missing, or shared by two texts."""
+    a, b, c, d, e = (" ".join(words(i, 60)) for i in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, c), (3, c), (4, d), (5, d), (5, e)]
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents):
+        got = [(r.doc_id, r.text) for r in stage(spark, frame(spark, rows), "").collect()]
+        assert sorted(got, key=str) == sorted([(1, a), (None, b), (3, c), (4, d), (5, e)], key=str)
+
+
+def test_language_stage_drops_rows_without_id(spark):
+    docs = frame(spark, [(i, " ".join(["the house and the garden with many old trees"] * 3)) for i in range(20)] + [(None, "12 34"), (7, "56 78")])
+    got = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r.doc_id for r in got.collect()) == list(range(20)) and got.columns == docs.columns
