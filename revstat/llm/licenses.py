@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,8 @@ TEMPLATES = {
 }
 UNKNOWN = "unknown"
 _WORD = re.compile(r"[a-z]+|\d+")
+_PLACED = re.compile(r"[A-Za-z]+|\d+")
+CONFIRM = 0.6
 
 
 def ngrams(paragraph: str) -> list[str]:
@@ -80,7 +83,7 @@ class ParagraphModel:
     heat: float
     templates: list[tuple[str, frozenset[str]]]
 
-    def classify(self, paragraph: str, confirm: float = 0.6) -> tuple[str, float] | None:
+    def classify(self, paragraph: str, confirm: float = CONFIRM) -> tuple[str, float] | None:
         """The licence family and its probability, or None if it is unknown or no template confirms it."""
         own = set(ngrams(paragraph))
         known = [self.names[g] for g in own if g in self.names]
@@ -141,6 +144,73 @@ def train(others: list[str], copies: int = 30, steps: int = 150, rate: float = 0
     return ParagraphModel(families, names, weight, bias, float(heat), [(families[k], frozenset(ngrams(t))) for t, k in notices])
 
 
+def paragraphs(text: str) -> list[tuple[int, int]]:
+    """Start and stop of all lines in a row that each hold a word, two lines at least."""
+    found, start, at, n = [], 0, 0, 0
+    for line in [*text.split("\n"), ""]:
+        if _PLACED.search(line):
+            start, n = (start, n + 1) if n else (at, 1)
+        else:
+            if n > 1:
+                found.append((start, at - 1))
+            n = 0
+        at += len(line) + 1
+    return found
+
+
+def wrapped_notices(model: ParagraphModel, text: str) -> list[tuple[int, int, str, float]]:
+    """Notices that run over line breaks: ``(start, stop, family, probability)``.
+
+    Every stretch of a paragraph that is about as long as a template and holds
+    enough of its n-grams is classified, unless one of its lines holds enough
+    alone.  Of overlapping stretches the one with most of its template stays.
+    """
+    found = []
+    for begin, end in paragraphs(text):
+        paragraph = text[begin:end]
+        grams = set(ngrams(paragraph))
+        likely = [(family, t) for family, t in model.templates if len(grams & t) >= CONFIRM * len(t)]
+        if not likely:
+            continue
+        places = [(m.start(), m.end(), "0" if m[0].isdigit() else m[0].lower()) for m in _PLACED.finditer(text, begin, end)]
+        lines, line, at = [], 0, begin
+        for start, _, _ in places:
+            line += text.count("\n", at, start)
+            at = start
+            lines.append(line)
+        alone = [set(ngrams(x)) for x in paragraph.split("\n")]
+        stretches = []
+        for family, t in likely:
+            whole = {i for i, own in enumerate(alone) if len(own & t) >= CONFIRM * len(t)}
+            width = sum(" " not in g for g in t) * 3 // 2
+            held, first, seen = [], 0, Counter()
+            for i, (_, _, word) in enumerate(places):
+                pair = f"{places[i - 1][2]} {word}" if i else ""
+                new = [g for g in (word, pair) if g in t]
+                if not new:
+                    continue
+                held.append((i, new))
+                seen.update(new)
+                # Words at the front that are too far away or come again later are left out.
+                while held[first][0] <= i - width or all(seen[g] > 1 for g in held[first][1]):
+                    for g in held[first][1]:
+                        seen[g] -= 1
+                        if not seen[g]:
+                            del seen[g]
+                    first += 1
+                low = held[first][0]
+                if len(seen) >= CONFIRM * len(t) and lines[low] < lines[i] and whole.isdisjoint(range(lines[low], lines[i] + 1)):
+                    stretches.append((-len(seen), i - low, places[low][0], places[i][1], family))
+        taken = []
+        for _, _, start, stop, family in sorted(stretches):
+            if all(stop <= a or start >= b for a, b, _, _ in taken):
+                hit = model.classify(text[start:stop])
+                if hit and hit[0] == family:
+                    taken.append((start, stop, *hit))
+        found += sorted(taken)
+    return found
+
+
 def _finder(model: ParagraphModel):
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("family", pa.string()), ("probability", pa.float64())]))
     memory: dict[str, tuple[str, float] | None] = {}
@@ -160,7 +230,13 @@ def _finder(model: ParagraphModel):
                 if hit:
                     found.append({"start": start, "stop": start + len(line), "family": hit[0], "probability": hit[1]})
             start += len(line) + 1
-        return found
+        for start, stop, family, probability in wrapped_notices(model, text):
+            # A line's own notice is part of a longer one of its family, or a misreading of a line inside it.
+            part = [x for x in found if x["start"] < stop and start < x["stop"] and (x["family"] == family or start <= x["start"] and x["stop"] <= stop)]
+            found = [x for x in found if x not in part]
+            same = [x for x in part if x["family"] == family]
+            found.append({"start": min([start, *(x["start"] for x in same)]), "stop": max([stop, *(x["stop"] for x in same)]), "family": family, "probability": probability})
+        return sorted(found, key=lambda x: x["start"])
 
     def run(batches):
         for batch in batches:
@@ -172,8 +248,9 @@ def _finder(model: ParagraphModel):
 def license_notices(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     """Licence notices of every document: ``doc_id, notices``.
 
-    ``docs`` needs ``doc_id, text``.  Each line of a text is a paragraph.  A
-    notice is (start, stop, family, probability) in code points.  The unknown
+    ``docs`` needs ``doc_id, text``.  Each line of a text is judged, and so are
+    stretches of lines in a row, as notices are often wrapped.  A notice is
+    (start, stop, family, probability) in code points.  The unknown
     class is learnt from the paragraphs of about ``sample_rows`` documents
     without the word "licen[cs]e"; the model then reads every paragraph.  Null
     and empty texts have no notices.
