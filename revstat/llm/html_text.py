@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,20 +32,33 @@ BESIDE = re.compile(
 )
 # Containers that hold the article of a page.
 ARTICLE = frozenset(("article", "main"))
+# Containers that can be the region of an article; "" is the page itself.
+LAYOUT = frozenset(("", "html", "body", "div", "section", "td"))
+# Names of an article's own header, which holds its title.
+TITLE = re.compile(r"(?<![^\s_-])(?:entry|post|article|story|content)[_-]+header(?![^\s_-])", re.IGNORECASE)
+HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
 # A new block of these closes an open paragraph, as browsers do.
 _SPACES = re.compile(r"\s+")
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page with their tag counts and containers."""
+    """Collects the text blocks of a page with their tag counts and containers.
 
-    def __init__(self):
+    Elements that their names put beside the article are hidden, but for those
+    whose numbers are in ``shown``; without ``shown`` none is.
+    """
+
+    def __init__(self, shown: set[int] | None = None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, hidden, container number
+        self.shown = shown
+        self.named = 0  # elements named as beside the article so far
+        self.around: list[tuple[int, ...]] = [()]  # container number -> numbers of the named elements around it
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, hidden, container number, named elements
         self.hidden = 0
         self.parents = [0]  # container number -> number of the one around it
         self.kinds = [""]
         self.blocks: list[tuple[str, int, int]] = []  # text, tags, container
+        self.within: list[tuple[int, ...]] = []  # named elements around each block
         self.parts: list[str] = []
         self.tags = 0
 
@@ -55,6 +69,7 @@ class Blocks(HTMLParser):
         text = _SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
             self.blocks.append((text, self.tags, self._container()))
+            self.within.append(self.open[-1][3] if self.open else ())
             self.tags = 0
         self.parts.clear()
 
@@ -69,19 +84,28 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag not in ("html", "body", "article", "main") and marks and BESIDE.search(marks)
         inside = any(self.kinds[x[2]] in ARTICLE for x in self.open)
-        off = tag in HIDDEN or bool(named) or any(k == "hidden" for k, _ in attrs) or (tag == "header" and not inside)
+        title = bool(TITLE.search(marks))
+        if title or inside:
+            marks = HEADER.sub("", marks)
+        around = self.open[-1][3] if self.open else ()
+        beside = False
+        if tag not in ("html", "body", "article", "main") and marks and BESIDE.search(marks):
+            beside = self.shown is not None and self.named not in self.shown
+            around = (*around, self.named)
+            self.named += 1
+        off = tag in HIDDEN or beside or any(k == "hidden" for k, _ in attrs) or (tag == "header" and not inside and not title)
         where = self._container()
         if tag in BLOCKS and tag != "p":
             self.parents.append(where)
             self.kinds.append(tag)
+            self.around.append(around)
             where = len(self.parents) - 1
-        self.open.append((tag, off, where))
+        self.open.append((tag, off, where, around))
         self.hidden += off
 
     def _close(self, at: int) -> None:
-        self.hidden -= sum(off for _, off, _ in self.open[at:])
+        self.hidden -= sum(x[1] for x in self.open[at:])
         del self.open[at:]
 
     def handle_endtag(self, tag):
@@ -121,37 +145,77 @@ def content_mask(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
         threshold = new
 
 
+def parsed(html: str, shown: set[int] | None = None) -> Blocks:
+    parser = Blocks(shown)
+    parser.feed(html)
+    parser.close()
+    parser.cut()
+    return parser
+
+
+def core_weights(parser: Blocks) -> tuple[np.ndarray, list[float]]:
+    """The characters of each block that is core text, and their sum per container."""
+    size = np.array([len(text) for text, _, _ in parser.blocks], float)
+    core = size * content_mask(size / np.maximum(1, [tags for _, tags, _ in parser.blocks]))
+    weight = [0.0] * len(parser.parents)
+    for (_, _, at), n in zip(parser.blocks, core):
+        weight[at] += n
+    for i in range(len(weight) - 1, 0, -1):  # containers are numbered from the outside in
+        weight[parser.parents[i]] += weight[i]
+    return core, weight
+
+
+def holding_article(parser: Blocks) -> set[int]:
+    """Elements named as beside the article that hold it, or most of the core text."""
+    core, weight = core_weights(parser)
+    held = Counter()
+    for n, around in zip(core, parser.within):
+        for i in around:
+            held[i] += n
+    articles = [i for i, kind in enumerate(parser.kinds) if kind in ARTICLE and weight[i]]
+    around = parser.around[max(articles, key=weight.__getitem__)] if articles else ()
+    return {*around, *(i for i, n in held.items() if n > weight[0] / 2)}
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line per block.
 
     Parser events give lines of text with the number of tags before them.  The
     lines with high smoothed text-to-tag ratios are the core of the article.
     The article's region is the container that holds most of the core text:
-    the nearest ``article`` or ``main`` around it, or else the smallest element.
-    Every visible block in that region belongs to the article, short ones too.
+    the nearest ``article`` or ``main`` around it, or else the smallest layout
+    element, widened while there is core text right beside it.  Every visible
+    block in that region belongs to the article, short ones too.
     """
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.cut()
-    blocks = parser.blocks
+    parser = parsed(html)
+    if parser.named:
+        parser = parsed(html, holding_article(parser) if parser.blocks else set())
+    blocks, parents, kinds = parser.blocks, parser.parents, parser.kinds
     if not blocks:
         return ""
-    size = np.array([len(text) for text, _, _ in blocks], float)
-    core = content_mask(size / np.maximum(1, [tags for _, tags, _ in blocks]))
-    weight = [0.0] * len(parser.parents)
-    for (_, _, at), n, dense in zip(blocks, size, core):
-        if dense:
-            weight[at] += n
-    for i in range(len(weight) - 1, 0, -1):  # containers are numbered from the outside in
-        weight[parser.parents[i]] += weight[i]
-    most = weight[0] / 2
-    held = [i for i in range(len(weight)) if weight[i] > most]
-    named = [i for i in held if parser.kinds[i] in ARTICLE]
-    region = (named or held or [0])[-1]
+    _, weight = core_weights(parser)
+    held = [i for i in range(len(weight)) if weight[i] > weight[0] / 2]
+    named = [i for i in held if kinds[i] in ARTICLE]
+    if named:
+        region = named[-1]
+    else:
+        count = [0] * len(parents)
+        for _, _, at in blocks:
+            count[at] += 1
+        for i in range(len(count) - 1, 0, -1):
+            count[parents[i]] += count[i]
+        region = top = ([i for i in held if kinds[i] in LAYOUT] or [0])[-1]
+        while top:
+            top = parents[top]
+            if weight[top] > weight[region]:
+                region = top
+            elif count[top] > count[region]:  # other text beside it, but no core text
+                break
+        while kinds[region] not in LAYOUT:
+            region = parents[region]
     inside = [i == region for i in range(len(weight))]
     for i in range(region + 1, len(weight)):
-        inside[i] = inside[parser.parents[i]]
+        inside[i] = inside[parents[i]]
     return "\n".join(text for text, _, at in blocks if inside[at])
 
 
