@@ -15,6 +15,7 @@ from revstat.llm.tables import written
 
 UNKNOWN = "und"
 _SIZE = 1 << 16
+_DOUBT = 120.0
 _LETTER = np.zeros(256, np.uint32)  # 0 for everything but letters and bytes of other scripts
 _LETTER[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _LETTER[ord("A") : ord("Z") + 1] = np.arange(1, 27)
@@ -28,14 +29,24 @@ def trigrams(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ((x[:-2] * np.uint32(31337) + x[1:-1] * np.uint32(211) + x[2:]) * np.uint32(2654435761) >> np.uint32(16)).astype(np.int64), x[1:-1] > 0
 
 
+def unknown_score(n: np.ndarray) -> np.ndarray:
+    """The score of the unknown class for texts of ``n`` trigrams.
+
+    Long texts in a language outside the model stay below 1/4096 per trigram,
+    texts in a known language above it.  A few names or odd words can push a
+    short text below, so ``_DOUBT`` is allowed once per text, but no text is
+    known that chance explains better.
+    """
+    return -np.minimum(n * np.log(4096) + _DOUBT, n * np.log(_SIZE))
+
+
 class TextModel:
     """Naive Bayes over letter trigrams; ``languages`` ends with the unknown class."""
 
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = [*languages, UNKNOWN]
         share = np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * _SIZE))
-        # Text that no language explains better than chance is unknown.
-        self.table = np.vstack([share, np.full((1, _SIZE), -np.log(_SIZE))]).T.astype(np.float32).copy()
+        self.table = np.vstack([share, np.ones((1, _SIZE))]).T  # the last column counts trigrams.astype(np.float32).copy()
 
     @classmethod
     def fit(cls, texts: list[str], labels: list[str]) -> TextModel:
@@ -56,6 +67,7 @@ class TextModel:
             for a in range(low, high - 2, 1 << 18):
                 at, letter = trigrams(raw[a : min(high, a + (1 << 18) + 2)])
                 score[i] += self.table[at[letter]].sum(axis=0, dtype=np.float64)
+        score[:, -1] = unknown_score(score[:, -1])
         score *= trust
         score[score[:, -1] == 0, -1] = 3.0  # no letters: nothing speaks for any language
         score = np.exp(score - score.max(axis=1, keepdims=True))
