@@ -23,8 +23,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     """The documents as a written table with a ``row_key`` that no two rows share.
 
     A ``doc_id`` may be missing, delivered twice or used for two texts, so
-    stages decide on rows.
+    stages decide on rows.  The column stays with the documents up to the mix,
+    so their texts are copied for it only once.
     """
+    if "row_key" in docs.columns:
+        return docs
     return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
 
 
@@ -39,7 +42,7 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     The short list is written first, so Spark knows its size and moves the
     texts only when the list is too long to be sent to every task.
     """
-    return rows.join(written(dropped.select("row_key"), "dropped"), "row_key", "left_anti").drop("row_key")
+    return rows.join(written(dropped.select("row_key"), "dropped"), "row_key", "left_anti").select(*rows.columns)
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame, *first: Column) -> DataFrame:
@@ -79,6 +82,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their shares."""
+    docs = docs.drop("row_key")
     plan = written(mix_plan(docs), "mix")
     copies = with_copies(docs, plan).where("mix_copies > 0")
     return copies.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)

@@ -41,4 +41,4 @@ def test_duplicate_stages_keep_one_row_of_each_group(spark):
 def test_language_stage_drops_rows_without_id(spark):
     docs = frame(spark, [(i, " ".join(["the house and the garden with many old trees"] * 3)) for i in range(20)] + [(None, "12 34"), (7, "56 78")])
     got = corpus_pipeline.known_language(spark, docs, "")
-    assert sorted(r.doc_id for r in got.collect()) == list(range(20)) and got.columns == docs.columns
+    assert sorted(r.doc_id for r in got.collect()) == list(range(20)) and got.drop("row_key").columns == docs.columns
