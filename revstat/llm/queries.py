@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstat.llm import exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, search, secrets, toxicity
+from revstat.llm import exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, periodic_runs, search, secrets, toxicity
 from revstat.sources.tables import table
 
 
@@ -87,3 +87,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.license_notices(table(spark, folder, "documents"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all runs and of the collapsed text.
+
+    Of runs with equally many periods the first counts.
+    """
+    found = periodic_runs.find_runs(docs)
+    more = lambda best, x: x["length"] * best["period"] > best["length"] * x["period"]
+    found = found.withColumn("best", F.reduce("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(more(best, x), x).otherwise(best)))
+    lines = F.transform("runs", lambda x: F.concat(F.concat_ws(",", *(x[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
