@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revstat.llm import exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, periodic_runs, search, secrets, toxicity
+from revstat.llm import collocations, exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, periodic_runs, search, secrets, toxicity, url_rules
 from revstat.sources.tables import table
 
 
@@ -103,3 +103,42 @@ def run_summary(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words that belong together most in each language's documents."""
+    return collocations.collocations(table(spark, folder, "documents"), least=10, inside=50, k=2000)
+
+
+# A wider rule gives way to a longer one inside it.
+URL_RULES_SQL = """
+SELECT * FROM VALUES
+  ('com', '/', 'allow'),
+  ('example.com', '/en/', 'block'),
+  ('www.example.com', '/en/', 'allow'),
+  ('net', '/es/', 'block'),
+  ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
+
+JUDGED_URLS_SQL = r"""
+WITH rules AS (SELECT * FROM (VALUES
+    ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+  ) AS r(rule_host, rule_path, verdict)),
+rests AS (SELECT page_id, CASE WHEN instr(url, '://') > 0 THEN substr(url, instr(url, '://') + 3) ELSE '' END AS rest FROM pages),
+parts AS (
+  SELECT page_id, translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+    regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path
+  FROM rests),
+judged AS (
+  SELECT host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule, arg_max(verdict, length(rule_host || rule_path)) AS verdict
+  FROM (SELECT DISTINCT host, path FROM parts) JOIN rules
+    ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+  GROUP BY host, path)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM parts LEFT JOIN judged USING (host, path)
+"""
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is allowed, and by which rule."""
+    return url_rules.judge_urls(table(spark, folder, "pages"), spark.sql(URL_RULES_SQL))
