@@ -106,3 +106,24 @@ def iso_day(c: Column | str) -> Column:
         head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.try_to_date(head, "yyyy-MM-dd"),
     )
+
+
+def calendar_day(c: Column | str) -> Column:
+    """The date that a text starts with, as YYYY-MM-DD or MM/DD/YYYY, else null."""
+    head = F.substring(_col(c), 1, 10)
+    american = F.when(head.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(head, "MM/dd/yyyy"))
+    return F.coalesce(iso_day(c), american)
+
+
+def moment(c: Column | str) -> Column:
+    """The UTC time of a text that is exactly a date, or a date with a time of day, else null.
+
+    Times of day follow an ISO date as `` HH:MM:SS`` or ``THH:MM:SSZ``; a date
+    alone, ISO or MM/DD/YYYY, means midnight.
+    """
+    text = _col(c)
+    clock = F.regexp_extract(text, r"^.{10}(?: (..:..:..)|T(..:..:..)Z)\z", 0)
+    part = lambda at: F.substring(clock, at, 2).try_cast("int")
+    valid = clock.rlike(r"^.{10}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]") & text.rlike("^[0-9]{4}-")
+    seconds = F.when(F.char_length(text) == 10, F.lit(0)).when(valid, part(12) * 3600 + part(15) * 60 + part(18))
+    return F.timestamp_seconds(F.unix_date(calendar_day(text)).cast("bigint") * 86400 + seconds)

@@ -99,3 +99,8 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_arrival"),
         F.max("ingested_at").alias("last_arrival"),
     )
+
+
+def valid_ratings(reviews: DataFrame, *cols: str) -> DataFrame:
+    """One row per review_id with 1, 2, 3, 4 or 5 stars: its business, stars and the given columns."""
+    return unique_reviews(reviews, "business_id", "stars", *cols).where(F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revstat.functions.text import iso_day
+from revstat.functions.text import calendar_day
 from revstat.operators.business import latest_per_key
 from revstat.operators.counting import unique_reviews
 from revstat.operators.ranking import top_k_per_group
@@ -13,13 +13,6 @@ from revstat.operators.words import word_occurrences
 from revstat.sources.storage import shared_root
 
 
-def calendar_day(c: str):
-    """The date that a text starts with, as YYYY-MM-DD or MM/DD/YYYY, else null."""
-    head = F.substring(F.col(c), 1, 10)
-    american = F.when(head.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(head, "MM/dd/yyyy"))
-    return F.coalesce(iso_day(c), american)
-
-
 def rated_only(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("stars").between(1.0, 5.0))
 

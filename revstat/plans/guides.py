@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revstat.operators import guides
+from revstat.operators import guides, timelines
 from revstat.operators.business import business_refresh
 from revstat.operators.words import load_stopwords
 from revstat.sources import lines, tables
@@ -50,3 +50,21 @@ def city_guide_job(spark: SparkSession, folder: str, k: int = 10, weight: float
     guide = guides.city_guide(read_table(spark, f"{target}/reviews"), read_table(spark, f"{target}/business"), k, weight)
     write_table(guide, f"{target}/guide")
     return read_table(spark, f"{target}/guide")
+
+
+def rating_seen_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.ratings_seen(tables.reviews(spark, folder))
+
+
+RATING_SEEN_SQL = r"""
+WITH u AS (SELECT DISTINCT ON (review_id) * FROM reviews),
+r AS (SELECT review_id, business_id, stars, ingested_at::TIMESTAMP AS arrived, CASE
+    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d')
+    WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(date, '%m/%d/%Y')
+    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') THEN try_strptime(date, '%Y-%m-%dT%H:%M:%SZ')
+  END::TIMESTAMP AS written FROM u WHERE stars IN (1, 2, 3, 4, 5))
+SELECT a.review_id, a.business_id, a.written, a.stars, count(b.review_id), avg(b.stars)
+FROM r a LEFT JOIN r b ON a.business_id = b.business_id AND a.review_id <> b.review_id AND b.arrived < a.written
+WHERE a.written IS NOT NULL GROUP BY ALL
+"""

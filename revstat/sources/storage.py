@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,3 +56,10 @@ def next_numbered(spark: SparkSession, path: str, prefix: str = "version") -> st
     used = matching(spark, f"{path}/{prefix}=*")
     number = int(used[-1].rsplit("=", 1)[1]) + 1 if used else 0
     return f"{path}/{prefix}={number:08d}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to a new run folder and read it back, so that steps that share it compute it once."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

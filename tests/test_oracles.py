@@ -7,13 +7,16 @@ import os
 import duckdb
 import pytest
 
-from revstat.plans import authors, business, categories, guides, layout, reviews, text
+from revstat.plans import authors, business, categories, guides, layout, places, reviews, text
 
 from row_compare import norm_value, rows_of
 
 TABLES = ["reviews", "business", "stopwords", "review_lines", "business_lines"]
 
 CASES = {
+    "nearby_alternatives": (places.nearby_alternatives, places.NEARBY_ALTERNATIVES_SQL),
+    "active_authors_by_city": (places.active_authors_by_city, places.ACTIVE_AUTHORS_SQL),
+    "rating_seen_by_author": (guides.rating_seen_by_author, guides.RATING_SEEN_SQL),
     "business_rating_trend": (guides.business_rating_trend, guides.BUSINESS_RATING_TREND_SQL),
     "review_votes_by_rating": (authors.review_votes_by_rating, authors.REVIEW_VOTES_BY_RATING_SQL),
     "business_hours_coverage": (authors.business_hours_coverage, authors.BUSINESS_HOURS_COVERAGE_SQL),
