@@ -10,7 +10,7 @@ from revstat.operators import reports
 from revstat.operators.counting import popular_businesses
 from revstat.sources import tables
 from revstat.sources.sinks import read_table, write_report, write_table
-from revstat.sources.storage import run_folder
+from revstat.sources.storage import next_numbered, run_folder, stored
 
 N_PARTITIONS = 30
 THRESHOLD = 1000
@@ -63,3 +63,22 @@ def partition_report(spark: SparkSession, folder: str, threshold: int = THRESHOL
     saved = read_table(spark, f"{target}/table")
     write_report(reports.layout_json(saved), f"{target}/report")
     return saved
+
+
+def balanced_layout_job(spark: SparkSession, folder: str, n_partitions: int = 30, threshold: int = 1000, target: str | None = None) -> DataFrame:
+    """Write the reviews in nearly even partitions that keep businesses together, with a report on the layout.
+
+    The rows go to ``<target>/reviews`` in folders named by ``partition_id``,
+    and the report to ``<target>/report``.  Returned are the rows of each
+    business in each partition.
+    """
+    target = target or run_folder(spark, "balanced_layout")
+    placed = lops.place_evenly(tables.reviews(spark, folder), n_partitions)
+    # Rebalancing gives a large partition several tasks and files.
+    placed.hint("rebalance", "partition_id").write.partitionBy("partition_id").parquet(next_numbered(spark, f"{target}/reviews"))
+    written = read_table(spark, f"{target}/reviews").withColumn("partition_id", F.col("partition_id").cast("bigint"))
+    shares = stored(written.groupBy("partition_id", "business_id").agg(F.count(F.lit(1)).alias("n_reviews")), "shares")
+    popular = shares.groupBy("business_id").agg(F.sum("n_reviews").alias("n_reviews")).where(F.col("n_reviews") > threshold)
+    sizes = lops.with_zeros(spark, shares.groupBy("partition_id").agg(F.sum("n_reviews").alias("n_items")), n_partitions)
+    write_report(reports.layout_json(reports.layout_report(F.lit(n_partitions), sizes, popular)), f"{target}/report")
+    return shares

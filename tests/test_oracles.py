@@ -7,13 +7,15 @@ import os
 import duckdb
 import pytest
 
-from revstat.plans import authors, business, categories, choices, guides, layout, places, reviews, text
+from revstat.plans import authors, business, categories, choices, comparisons, guides, layout, places, reviews, text
 
 from row_compare import norm_value, rows_of
 
 TABLES = ["reviews", "business", "stopwords", "review_lines", "business_lines"]
 
 CASES = {
+    "rating_by_attribute": (comparisons.rating_by_attribute, comparisons.RATING_BY_ATTRIBUTE_SQL),
+    "city_visitor_flows": (comparisons.city_visitor_flows, comparisons.CITY_VISITOR_FLOWS_SQL),
     "unbeaten_businesses": (choices.unbeaten_businesses, choices.UNBEATEN_BUSINESSES_SQL),
     "nearby_alternatives": (places.nearby_alternatives, places.NEARBY_ALTERNATIVES_SQL),
     "active_authors_by_city": (places.active_authors_by_city, places.ACTIVE_AUTHORS_SQL),
