@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -19,7 +18,7 @@ BLOCKS = frozenset(
 )
 # Elements that never hold article text.
 HIDDEN = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea input iframe object embed svg math "
+    "head title script style noscript template nav footer aside button select textarea input iframe object embed svg math "
     "canvas audio video map menu dialog datalist noframes search".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,6 +29,18 @@ BESIDE = re.compile(
     r"pagination|pager|footer|header|masthead|toolbar|login|signup|search|complementary|contentinfo|navigation|dialog)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Whole names of sections for reader comments, which are never article text however long they are.
+COMMENTS = re.compile(
+    r"(?:^|\s)(?:(?:reader|user|post|article|page|blog|entry)s?[_-])?(?:comments?|replies|responses|discussion|disqus)(?:[_-]?(?:list|section|area|thread|wrapper|container|box|block|s))?(?:$|\s)",
+    re.IGNORECASE,
+)
+# Elements that structure an article.  Their ids are link targets made of headings ("side-effects"), not names of page parts.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup dt figcaption caption".split())
+# An id names a part of the page if it consists of words for such parts and of these.
+PART = re.compile(
+    r"(?:posts?|articles?|stories|links?|list|items?|box|bar|area|section|content|wrapper|wrap|container|block|panel|form|buttons?|icons?|"
+    r"top|bottom|left|right|main|site|page|primary|secondary|global|[0-9]+)", re.IGNORECASE,
+)
 # Containers that hold the article of a page.
 ARTICLE = frozenset(("article", "main"))
 # Containers that can be the region of an article; "" is the page itself.
@@ -41,35 +52,50 @@ HEADER = re.compile(r"(?<![^\s_-])header(?![^\s_-])", re.IGNORECASE)
 _SPACES = re.compile(r"\s+")
 
 
+def beside_article(tag: str, names: str, element_id: str) -> bool:
+    """Whether an element's class, role or id puts it beside the article."""
+    if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False
+    if BESIDE.search(names):
+        return True
+    words = re.split(r"[\s_-]+", element_id.strip())
+    # On a section, an id of one word can be its heading too: "discussion", "search".
+    if tag == "section" and len(words) == 1:
+        return False
+    return any(BESIDE.fullmatch(w) for w in words) and all(BESIDE.fullmatch(w) or PART.fullmatch(w) for w in words)
+
+
 class Blocks(HTMLParser):
     """Collects the text blocks of a page with their tag counts and containers.
 
-    Elements that their names put beside the article are hidden, but for those
-    whose numbers are in ``shown``; without ``shown`` none is.
+    Forms, and elements that their names put beside the article, are suspects.
+    They are hidden, but for those whose numbers are in ``shown``; without
+    ``shown`` none is.  Comment sections are always hidden.
     """
 
     def __init__(self, shown: set[int] | None = None):
         super().__init__(convert_charrefs=True)
         self.shown = shown
-        self.named = 0  # elements named as beside the article so far
-        self.around: list[tuple[int, ...]] = [()]  # container number -> numbers of the named elements around it
-        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []  # tag, hidden, container number, named elements
+        self.suspects = [-1]  # suspect number -> number of the one around it; 0 stands for none
+        self.around = [0]  # container number -> suspect around it
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, hidden, container number, suspect
+        self.places: dict[str, list[int]] = {}  # tag -> where it stands in the list of open elements
+        self.walls: list[int] = []  # where blocks stand in that list
+        self.articles = 0
         self.hidden = 0
         self.parents = [0]  # container number -> number of the one around it
         self.kinds = [""]
         self.blocks: list[tuple[str, int, int]] = []  # text, tags, container
-        self.within: list[tuple[int, ...]] = []  # named elements around each block
+        self.within: list[int] = []  # suspect around each block
         self.parts: list[str] = []
         self.tags = 0
 
-    def _container(self) -> int:
-        return self.open[-1][2] if self.open else 0
-
     def cut(self) -> None:
         text = _SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((text, self.tags, self._container()))
-            self.within.append(self.open[-1][3] if self.open else ())
+            _, _, where, suspect = self.open[-1] if self.open else ("", False, 0, 0)
+            self.blocks.append((text, self.tags, where))
+            self.within.append(suspect)
             self.tags = 0
         self.parts.clear()
 
@@ -83,42 +109,49 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        inside = any(self.kinds[x[2]] in ARTICLE for x in self.open)
-        title = bool(TITLE.search(marks))
-        if title or inside:
-            marks = HEADER.sub("", marks)
-        around = self.open[-1][3] if self.open else ()
-        beside = False
-        if tag not in ("html", "body", "article", "main") and marks and BESIDE.search(marks):
-            beside = self.shown is not None and self.named not in self.shown
-            around = (*around, self.named)
-            self.named += 1
-        off = tag in HIDDEN or beside or any(k == "hidden" for k, _ in attrs) or (tag == "header" and not inside and not title)
-        where = self._container()
+        values = {k: v for k, v in attrs if v}
+        names, element_id = f"{values.get('class', '')} {values.get('role', '')}", values.get("id", "")
+        title = bool(TITLE.search(f"{names} {element_id}"))
+        if title or self.articles:
+            names, element_id = HEADER.sub("", names), HEADER.sub("", element_id)
+        _, _, where, suspect = self.open[-1] if self.open else ("", False, 0, 0)
+        off = tag in HIDDEN or any(k == "hidden" for k, _ in attrs) or (tag == "header" and not self.articles and not title)
+        if COMMENTS.search(names) or (tag not in HEADINGS and tag != "section" and COMMENTS.search(element_id)):
+            off = True
+        elif tag == "form" or beside_article(tag, names, element_id):
+            self.suspects.append(suspect)
+            suspect = len(self.suspects) - 1
+            off = off or (self.shown is not None and suspect not in self.shown)
         if tag in BLOCKS and tag != "p":
             self.parents.append(where)
             self.kinds.append(tag)
-            self.around.append(around)
+            self.around.append(suspect)
             where = len(self.parents) - 1
-        self.open.append((tag, off, where, around))
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.walls.append(len(self.open))
+        self.open.append((tag, off, where, suspect))
+        self.articles += tag in ARTICLE
         self.hidden += off
 
     def _close(self, at: int) -> None:
-        self.hidden -= sum(x[1] for x in self.open[at:])
-        del self.open[at:]
+        """Close the open elements from place ``at`` on."""
+        while len(self.open) > at:
+            tag, off, _, _ = self.open.pop()
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.walls.pop()
+            self.articles -= tag in ARTICLE
+            self.hidden -= off
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag in BLOCKS:
             self.cut()
+        at = self.places.get(tag)
         # A formatting end tag does not close the blocks opened since.
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._close(i)
-                break
-            if tag not in BLOCKS and self.open[i][0] in BLOCKS:
-                break
+        if at and (tag in BLOCKS or not self.walls or at[-1] > self.walls[-1]):
+            self._close(at[-1])
 
     def handle_data(self, data):
         if not self.hidden:
@@ -166,15 +199,20 @@ def core_weights(parser: Blocks) -> tuple[np.ndarray, list[float]]:
 
 
 def holding_article(parser: Blocks) -> set[int]:
-    """Elements named as beside the article that hold it, or most of the core text."""
+    """Suspects that hold the article, or most of the core text."""
     core, weight = core_weights(parser)
-    held = Counter()
-    for n, around in zip(core, parser.within):
-        for i in around:
-            held[i] += n
+    held = [0.0] * len(parser.suspects)
+    for n, i in zip(core, parser.within):
+        held[i] += n
+    for i in range(len(held) - 1, 0, -1):  # suspects are numbered from the outside in
+        held[parser.suspects[i]] += held[i]
+    shown = {i for i, n in enumerate(held) if i and n > weight[0] / 2}
     articles = [i for i, kind in enumerate(parser.kinds) if kind in ARTICLE and weight[i]]
-    around = parser.around[max(articles, key=weight.__getitem__)] if articles else ()
-    return {*around, *(i for i, n in held.items() if n > weight[0] / 2)}
+    around = parser.around[max(articles, key=weight.__getitem__)] if articles else 0
+    while around:
+        shown.add(around)
+        around = parser.suspects[around]
+    return shown
 
 
 def main_text(html: str) -> str:
@@ -185,10 +223,12 @@ def main_text(html: str) -> str:
     The article's region is the container that holds most of the core text:
     the nearest ``article`` or ``main`` around it, or else the smallest layout
     element, widened while there is core text right beside it.  Every visible
-    block in that region belongs to the article, short ones too.
+    block in that region belongs to the article, short ones too.  So of several
+    articles the one with over half of the core text is the page's, the others
+    being teasers; if none has as much, the page is a list of posts and all stay.
     """
     parser = parsed(html)
-    if parser.named:
+    if len(parser.suspects) > 1:
         parser = parsed(html, holding_article(parser) if parser.blocks else set())
     blocks, parents, kinds = parser.blocks, parser.parents, parser.kinds
     if not blocks:
