@@ -18,30 +18,50 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
         "SPDX-License-Identifier: Apache-2.0",
+        "Apache License, Version 2.0",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
+        "MIT License",
     ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "BSD 3-Clause License",
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GNU GPL v3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GNU General Public License v3.0",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ],
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+        "ISC License",
+    ],
+    "Eclipse": [
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "MPL": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
@@ -60,6 +80,24 @@ TEMPLATES = {
         "SPDX-License-Identifier: Unlicense",
     ],
 }
+# What tells a family from others whose notices use the same words, in lower-case words joined by spaces.
+TELLING = {
+    "Apache": r"\bapache\b",
+    "MIT": r"\bmit\b|permission is hereby granted free of charge",
+    "BSD": r"\bbsd\b|redistribution and use in source and binary",
+    "GPL": r"(?<!lesser )(?<!library )(?<!affero )general public|\bgplv?\b",
+    "LGPL": r"(?:lesser|library) general public|\blgplv?\b",
+    "AGPL": r"affero general public|\bagplv?\b",
+    "ISC": r"\bisc\b|distribute this software for any purpose with or without fee",
+    "Eclipse": r"\beclipse public\b|\bepl\b",
+    "MPL": r"\bmozilla public\b|\bmpl\b",
+    "Creative Commons": r"\bcreative commons\b|\bcc by\b",
+    "Public domain": r"\bpublic domain\b|\bunlicense\b|\bcc 0\b",
+}
+_TELLING = {name: re.compile(x) for name, x in TELLING.items()}
+# Names that a notice can do without only if its wording is the family's own.
+_NAMES = re.compile(r"\b(?:Apache|MIT|BSD|GNU|GPL|LGPL|AGPL|ISC|EPL|MPL|Eclipse|Mozilla|Creative Commons|CC)\b")
+_DENIED = re.compile(r"\b(?:not|never|nor|isn t|wasn t) (?:\w+ ){0,2}(?:released|licen[cs]ed|distributed|available|covered|governed|published)\b")
 UNKNOWN = "unknown"
 _WORD = re.compile(r"[a-z]+|\d+")
 _PLACED = re.compile(r"[A-Za-z]+|\d+")
@@ -84,19 +122,27 @@ class ParagraphModel:
     templates: list[tuple[str, frozenset[str]]]
 
     def classify(self, paragraph: str, confirm: float = CONFIRM) -> tuple[str, float] | None:
-        """The licence family and its probability, or None if it is unknown or no template confirms it."""
+        """The licence family and its probability, or None if it is unknown or no template confirms it.
+
+        Only families whose telling words occur are in question.
+        """
         own = set(ngrams(paragraph))
         known = [self.names[g] for g in own if g in self.names]
         if not known:
             return None
-        logits = (self.bias + self.weight[known].sum(axis=0)) / self.heat
+        words = " ".join(_WORD.findall(paragraph.lower()))
+        told = np.array([name == UNKNOWN or bool(_TELLING[name].search(words)) for name in self.families])
+        if told.sum() == 1 or _DENIED.search(words):
+            return None
+        logits = np.where(told, self.bias + self.weight[known].sum(axis=0), -np.inf) / self.heat
         p = np.exp(logits - logits.max())
         p /= p.sum()
         k = int(p.argmax())
         family = self.families[k]
         if family == UNKNOWN or p[k] < 0.5:
             return None
-        near = max(len(own & grams) / len(grams) for name, grams in self.templates if name == family)
+        # A short template is a title, which stands alone.
+        near = max(len(own & grams) / (len(grams) if len(grams) > 9 else len(own | grams)) for name, grams in self.templates if name == family)
         return (family, float(p[k])) if near >= confirm else None
 
 
@@ -108,7 +154,7 @@ def train(others: list[str], copies: int = 30, steps: int = 150, rate: float = 0
     """
     rng = np.random.default_rng(seed)
     families = [*TEMPLATES, UNKNOWN]
-    filler = [w for x in others for w in x.split()] or ["x"]
+    filler = np.array([w for x in others for w in x.split()] or ["x"], object)
     examples = [(x, len(families) - 1) for x in others]
     notices = [(x, k) for k, name in enumerate(TEMPLATES) for x in TEMPLATES[name]]
     for text, k in notices:
@@ -118,7 +164,10 @@ def train(others: list[str], copies: int = 30, steps: int = 150, rate: float = 0
             kept = [w for w in words if rng.random() > 0.1]
             extra = rng.choice(filler, rng.integers(0, 8)).tolist()
             examples.append((" ".join(extra[:4] + kept + extra[4:]), k))
-        # Half a notice, out of order, is no licence.
+        # Neither is a notice of another name a licence of this family,
+        if _NAMES.search(text):
+            examples += [(_NAMES.sub(lambda _: str(rng.choice(filler)), text), len(families) - 1) for _ in range(5)]
+        # nor half a notice, out of order.
         examples += [(" ".join(rng.permutation(words)[: len(words) // 3]), len(families) - 1) for _ in range(5)]
     names = {g: i for i, g in enumerate(sorted({g for text, _ in notices for g in ngrams(text)}))}
     x, y = np.zeros((len(examples), len(names)), np.float32), np.array([k for _, k in examples])
@@ -251,15 +300,15 @@ def license_notices(docs: DataFrame, sample_rows: int = 2000) -> DataFrame:
     ``docs`` needs ``doc_id, text``.  Each line of a text is judged, and so are
     stretches of lines in a row, as notices are often wrapped.  A notice is
     (start, stop, family, probability) in code points.  The unknown
-    class is learnt from the paragraphs of about ``sample_rows`` documents
-    without the word "licen[cs]e"; the model then reads every paragraph.  Null
-    and empty texts have no notices.
+    class is learnt from up to ``sample_rows`` different lines, of up to 1000
+    characters, from about as many documents without the word "licen[cs]e"; the
+    model then reads every line.  Null and empty texts have no notices.
     """
     text = F.col("text").cast("string")
     rows = docs.select("doc_id", text.alias("text"))
     total = max(1, docs.count())
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(sample_rows * 1_000_000 / total))
-    plain = chosen.where("not text rlike '(?i)licen[cs]e'").select(F.element_at(F.split("text", "\n"), 1).alias("line")).toArrow()
-    model = train([x for x in plain["line"].to_pylist() if x][:sample_rows])
+    lines = chosen.where("not text rlike '(?i)licen[cs]e'").select(F.explode(F.split("text", "\n")).alias("line")).where("line <> '' and char_length(line) <= 1000")
+    model = train([r.line for r in lines.distinct().orderBy(F.xxhash64("line"), "line").limit(sample_rows).collect()])
     kind = dict(docs.dtypes)["doc_id"]
     return rows.mapInArrow(_finder(model), f"doc_id {kind}, notices array<struct<start: bigint, stop: bigint, family: string, probability: double>>")

@@ -32,9 +32,16 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)))
 
 
-def place_of(seed: int) -> Column:
-    """A document's fixed place in a seeded order, from 0 to 2**63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 1)
+def place_of(seed: int = 17) -> Column:
+    """A document's fixed place in a seeded order, from 0 to 2**63 - 1.
+
+    It depends on the text too, as documents may lack an id or share one.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 1)
+
+
+def word_count() -> Column:
+    return F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("bigint")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 17) -> DataFrame:
@@ -47,9 +54,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs:
     the cut is ordered row by row.
     """
     sized = written(
-        docs.select(
-            "source", F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("bigint").alias("size"), place_of(seed).alias("place")
-        ).withColumn("slice", F.shiftright("place", 51)),
+        docs.select("source", word_count().alias("size"), place_of(seed).alias("place")).withColumn("slice", F.shiftright("place", 51)),
         "sizes",
     )
     parts = written(sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "slices")
@@ -77,11 +82,12 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs:
     )
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
-    """Add ``source_size, target, mix_copies`` to the documents that ``plan`` was made for."""
-    plan = plan.withColumnRenamed("source", "mix_source")
-    copies = F.col("whole") + (place_of(seed) <= F.col("last_place")).cast("int")
-    return docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"])).withColumn("mix_copies", copies).drop("mix_source", "whole", "last_place")
+def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size, target, copies`` to rows with the ``source`` and ``place`` of documents that ``plan`` was made for."""
+    plan = plan.withColumnRenamed("source", "planned_source")
+    copies = F.col("whole") + (F.col("place") <= F.col("last_place")).cast("int")
+    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("planned_source")))
+    return joined.select(*rows.columns, "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 17) -> DataFrame:
@@ -91,13 +97,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epoch
     ``doc_id, source, size, source_size, target, copies, taken``.  Sizes are
     numbers of words; sources in code-point order, null last, have the weights
     in turn.  The same rows always give the same mix.  Null and empty texts have
-    size 0; without words every target is 0.  Rows that repeat a document are
+    size 0; without words every target is 0.  Rows with equal ids and texts are
     taken equally often.
     """
     docs = docs.select("doc_id", "text", "source")
     plan = written(mix_plan(docs, weights, max_epochs, seed), "mix")
-    size = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("bigint")
-    sized = docs.select("doc_id", "source", size.alias("size"))
-    return with_copies(sized, plan, seed).select(
-        "doc_id", "source", "size", "source_size", "target", F.col("mix_copies").alias("copies"), (F.col("size") * F.col("mix_copies")).alias("taken")
-    )
+    sized = docs.select("doc_id", "source", word_count().alias("size"), place_of(seed).alias("place"))
+    return with_copies(sized, plan).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
