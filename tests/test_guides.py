@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from revstat.operators import guides, models
@@ -38,8 +39,23 @@ def test_recommendations_are_new_and_follow_taste(spark):
     # Two circles of authors, each rating four businesses of its own but for one that every author leaves out.
     rows = [(f"{c}{u}-{b}", f"{c}{u}", f"{c}-{b}", 5.0) for c in "xy" for u in range(8) for b in range(4) if u % 4 != b]
     reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double")
-    got = {r.user_id: (r.rank, r.business_id) for r in models.business_recommendations(reviews, 3, rank=2).collect()}
-    assert got == {f"{c}{u}": (1, f"{c}-{u % 4}") for c in "xy" for u in range(8)}
+    got = models.business_recommendations(reviews, 3, rank=2).collect()
+    assert {r.user_id: r.business_id for r in got if r.rank == 1} == {f"{c}{u}": f"{c}-{u % 4}" for c in "xy" for u in range(8)}
+    assert not {(r.user_id, r.business_id) for r in got} & {(r[1], r[2]) for r in rows} and len(got) == 48
+
+
+@pytest.mark.parametrize("slice_rows", [70, 10_000])
+def test_best_by_factors_equals_scoring_all(spark, slice_rows):
+    """One author has seen 300 businesses, and one all of them."""
+    draw = np.random.default_rng(2)
+    a, b = draw.normal(size=(40, 5)).astype("f4"), (draw.normal(size=(400, 5)) * draw.lognormal(size=(400, 1))).astype("f4")
+    seen = [list(range(300)), list(range(400)), *([int(i)] for i in draw.integers(0, 400, 38))]
+    authors = spark.createDataFrame([(i, x.tolist(), s) for i, (x, s) in enumerate(zip(a, seen))], "uid int, a array<float>, seen array<int>")
+    places = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(b)], "iid int, b array<float>")
+    got = sorted((r.uid, round(-r.score, 9), r.iid) for r in models.best_by_factors(authors, places, 7, slice_rows).collect())
+    scores = a.astype(float) @ b.astype(float).T
+    want = [(u, *x) for u in range(40) for x in sorted((round(-scores[u, i], 9), i) for i in set(range(400)) - set(seen[u]))[:7]]
+    assert got == want
 
 
 def test_every_review_has_topics(spark):
