@@ -95,6 +95,10 @@ TELLING = {
     "Public domain": r"\bpublic domain\b|\bunlicense\b|\bcc 0\b",
 }
 _TELLING = {name: re.compile(x) for name, x in TELLING.items()}
+# Each of the patterns needs one of these words.
+TELLING_WORDS = frozenset(
+    "agpl agplv apache bsd cc creative distribute eclipse epl gpl gplv isc lgpl lgplv mit mozilla mpl permission public redistribution unlicense".split()
+)
 # Names that a notice can do without only if its wording is the family's own.
 _NAMES = re.compile(r"\b(?:Apache|MIT|BSD|GNU|GPL|LGPL|AGPL|ISC|EPL|MPL|Eclipse|Mozilla|Creative Commons|CC)\b")
 _DENIED = re.compile(r"\b(?:not|never|nor|isn t|wasn t) (?:\w+ ){0,2}(?:released|licen[cs]ed|distributed|available|covered|governed|published)\b")
@@ -126,11 +130,14 @@ class ParagraphModel:
 
         Only families whose telling words occur are in question.
         """
+        words = _WORD.findall(paragraph.lower())
+        if TELLING_WORDS.isdisjoint(words):
+            return None
+        words = " ".join(words)
         own = set(ngrams(paragraph))
         known = [self.names[g] for g in own if g in self.names]
         if not known:
             return None
-        words = " ".join(_WORD.findall(paragraph.lower()))
         told = np.array([name == UNKNOWN or bool(_TELLING[name].search(words)) for name in self.families])
         if told.sum() == 1 or _DENIED.search(words):
             return None
@@ -217,6 +224,8 @@ def wrapped_notices(model: ParagraphModel, text: str) -> list[tuple[int, int, st
     found = []
     for begin, end in paragraphs(text):
         paragraph = text[begin:end]
+        if TELLING_WORDS.isdisjoint(_WORD.findall(paragraph.lower())):
+            continue
         grams = set(ngrams(paragraph))
         likely = [(family, t) for family, t in model.templates if len(grams & t) >= CONFIRM * len(t)]
         if not likely:
