@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from revstat.llm.shingles import text_bytes, word_hashes
 from revstat.llm.tables import written
 
-BLOCK = 128
+BLOCK = 256  # neighbouring documents that share bounds
+COMMON = 0.04  # terms in a greater share of a shard's documents are kept as blocks
+TOGETHER = 128  # queries answered at once
 K1, B = 1.2, 0.75
 
 
@@ -27,133 +29,160 @@ def _term_counts(batches):
 
 
 def _query_terms(batches):
+    """The distinct words of each query and how often it uses them."""
     for batch in batches:
         raw, offsets = text_bytes(batch.column(1))
-        sets = [np.unique(word_hashes(raw[i:j])) for i, j in zip(offsets[:-1], offsets[1:])]
-        ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s in sets])
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))], ["query_id", "term"])
+        sets = [np.unique(word_hashes(raw[i:j]), return_counts=True) for i, j in zip(offsets[:-1], offsets[1:])]
+        ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s, _ in sets])
+        terms = np.concatenate([*(s for s, _ in sets), np.zeros(0, np.uint64)]).view(np.int64)
+        uses = np.concatenate([*(n for _, n in sets), np.zeros(0, np.int64)])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(terms), pa.array(uses)], ["id", "term", "uses"])
+
+
+def inverse_frequency(total: int, df: np.ndarray) -> np.ndarray:
+    return np.log1p((total - df + 0.5) / (df + 0.5))
 
 
 class Shard:
     """Inverted index of some documents: postings by term with the term's BM25 part, idf left out.
 
-    Documents are numbered by length, so the blocks of ``BLOCK`` neighbours have
-    similar parts.  Terms with more than ``BLOCK`` postings keep their greatest
-    part per block.
+    Documents are numbered by their most used word and then by length, so the
+    ``BLOCK`` neighbours of a block are mostly of one language and size.  The
+    postings of common terms are kept block by block, with the greatest part
+    in each block; those of all other terms as plain lists.
     """
 
-    def __init__(self, ids: np.ndarray, words: list[np.ndarray], mean_words: float):
-        order = np.lexsort((ids, [len(w) for w in words]))
-        self.ids = ids[order]
-        terms, parts, docs = [], [], []
-        for at, i in enumerate(order):
-            term, tf = np.unique(words[i], return_counts=True)
-            terms.append(term)
-            parts.append(tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words[i]) / mean_words)))
-            docs.append(np.full(len(term), at, np.int32))
-        term, self.part, self.doc = np.concatenate(terms), np.concatenate(parts), np.concatenate(docs)
+    def __init__(self, ids: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], mean_words: float):
+        sizes = np.array([len(t) for t, _ in bags])
+        words = np.array([n.sum() for _, n in bags])
+        most_used = np.array([t[n.argmax()] if len(t) else 0 for t, n in bags], np.uint64)
+        order = np.lexsort((ids, words, most_used))
+        self.ids, place = ids[order], np.argsort(order).astype(np.int32)
+        term, uses = (np.concatenate([bag[i] for bag in bags]) for i in (0, 1))
+        part = uses * (K1 + 1) / (uses + K1 * (1 - B + B * np.repeat(words, sizes) / mean_words))
         by = np.argsort(term, kind="stable")
-        term, self.part, self.doc = term[by], self.part[by], self.doc[by]
+        term, self.part, self.doc = term[by], part[by], np.repeat(place, sizes)[by]
         self.terms, start = np.unique(term, return_index=True)
-        self.start = np.append(start, len(term))
+        self.start, self.df = start, np.diff(np.append(start, len(term)))
         self.blocks = -(-len(ids) // BLOCK)
-        common = np.flatnonzero(np.diff(self.start) > BLOCK)
+        common = np.flatnonzero(self.df > max(BLOCK, COMMON * len(ids)))
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
-        self.most = np.zeros((len(common), self.blocks))
-        for r, t in enumerate(common):
-            i, j = self.start[t], self.start[t + 1]
-            np.maximum.at(self.most[r], self.doc[i:j] // BLOCK, self.part[i:j])
-
-    def search(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents; equal scores by smaller id.
-
-        Rare terms are added up first.  For the common ones, the greatest parts
-        per block bound what any document of the block can still gain.  Terms
-        are added in the order of their weight; documents of blocks that cannot
-        reach the k-th best score so far are left out.
+        self.dense = np.zeros((self.blocks, len(common), BLOCK))
+        for row, (i, n) in enumerate(zip(self.start[common], self.df[common])):
+            doc = self.doc[i : i + n]
+            self.dense[doc // BLOCK, row, doc % BLOCK] = self.part[i : i + n]
+        self.most = self.dense.max(axis=2).T
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best documents of each (terms, idf): query numbers, ids and scores; equal scores by smaller id.
+
+        Rare terms are added up first.  With the greatest parts of the common
+        ones they bound the scores in each block.  The most promising blocks
+        are scored first; from then on a block is skipped for each query whose
+        k-th best score so far it cannot reach.
         """
-        at = np.searchsorted(self.terms, terms)
-        at[at == len(self.terms)] = 0
-        there = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, idf = at[there], idf[there]
-        score = np.zeros(len(self.ids))
-        rare = self.row[at] < 0
-        for t, w in zip(at[rare], idf[rare]):
-            i, j = self.start[t], self.start[t + 1]
-            score[self.doc[i:j]] += w * self.part[i:j]
-        at, idf = at[~rare], idf[~rare]
-        bound = idf[:, None] * self.most[self.row[at]]
-        order = np.argsort(-bound.max(axis=1, initial=0))
-        at, idf, bound = at[order], idf[order], bound[order]
-        left = np.vstack([np.cumsum(bound[::-1], axis=0)[::-1], np.zeros(self.blocks)])
-        alive = np.ones(len(self.ids), bool)
-        for n, (t, w) in enumerate(zip(at, idf)):
-            if n % 16 == 0 and len(score) > k:
-                floor = np.partition(score, -k)[-k]
-                alive &= score + np.repeat(left[n], BLOCK)[: len(score)] >= floor - 1e-9
-            i, j = self.start[t], self.start[t + 1]
-            doc, part = self.doc[i:j], self.part[i:j]
-            if alive.mean() < 0.5:
-                keep = alive[doc]
-                doc, part = doc[keep], part[keep]
-            score[doc] += w * part
-        found = np.flatnonzero(alive & (score > 0))
-        best = found[np.lexsort((self.ids[found], -score[found].round(9)))][:k]
-        return self.ids[best], score[best]
-
-
-def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 20_000, query_rows: int = 5_000) -> DataFrame:
+        weight = np.zeros((len(queries), self.most.shape[0]))
+        score = np.zeros((len(queries), self.blocks, BLOCK))
+        for q, (terms, idf) in enumerate(queries):
+            at = np.searchsorted(self.terms, terms)
+            at[at == len(self.terms)] = 0
+            there = self.terms[at] == terms
+            at, idf = at[there], idf[there]
+            row = self.row[at]
+            weight[q, row[row >= 0]] = idf[row >= 0]
+            at, idf = at[row < 0], idf[row < 0]
+            n = self.df[at]
+            postings = np.repeat(self.start[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            score[q] = np.bincount(self.doc[postings], self.part[postings] * np.repeat(idf, n), self.blocks * BLOCK).reshape(-1, BLOCK)
+        bound = weight @ self.most + score.max(axis=2)
+        floor = np.zeros(len(queries))
+        order = np.argsort(-bound.sum(axis=0))
+        for group in np.split(order, [len(order) // 16 + 1, len(order) // 4 + 1]):
+            for b in group:
+                live = np.flatnonzero(bound[:, b] >= floor - 1e-9)
+                score[live, b] += weight[live] @ self.dense[b]
+            if len(group) * BLOCK >= k:
+                floor = np.maximum(floor, np.partition(score[:, group].reshape(len(queries), -1), -k, axis=1)[:, -k])
+        score = score.reshape(len(queries), -1)
+        query, doc = np.nonzero((score >= floor[:, None] - 1e-9) & (score > 0))
+        score, ids = score[query, doc], self.ids[doc]
+        best = np.lexsort((ids, -score.round(9), query))
+        query = query[best]
+        best = best[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        return np.repeat(np.arange(len(queries)), np.bincount(query, minlength=len(queries)).clip(max=k)), ids[best], score[best]
+
+
+def _answers(total: int, mean_words: float, k: int):
+    """Read each shard's documents, then its queries, and return k rows per query."""
+
+    def run(batches):
+        shard, index, ids, bags = None, None, [], []
+        for batch in batches:
+            numbers = batch["shard"].to_numpy()
+            asks = batch["df"].is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(numbers) != 0) | np.diff(asks)) + 1
+            for i, j in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if i == j:
+                    continue
+                if numbers[i] != shard:
+                    shard, index, ids, bags = numbers[i], None, [], []
+                rows = batch.slice(i, j - i)
+                if not asks[i]:
+                    raw, offsets = text_bytes(rows["text"])
+                    ids.append(rows["id"].to_numpy())
+                    bags += [np.unique(word_hashes(raw[x:y]), return_counts=True) for x, y in zip(offsets[:-1], offsets[1:])]
+                    continue
+                if index is None and any(len(t) for t, _ in bags):
+                    index, bags = Shard(np.concatenate(ids), bags, mean_words), []
+                if index is None:
+                    continue
+                names = rows["id"].to_numpy()
+                terms = rows["terms"].flatten().to_numpy().view(np.uint64)
+                idf = inverse_frequency(total, rows["df"].flatten().to_numpy())
+                ends = np.cumsum(rows["terms"].value_lengths().to_numpy())[:-1]
+                queries = list(zip(np.split(terms, ends), np.split(idf, ends)))
+                for low in range(0, len(queries), TOGETHER):
+                    query, found, score = index.search(queries[low : low + TOGETHER], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(names[low + query]), pa.array(found), pa.array(score)], ["query_id", "doc_id", "score"])
+
+    return run
+
+
+def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_postings: int = 5_000_000) -> DataFrame:
     """The k documents with the highest BM25 scores for each query text.
 
     ``docs`` needs ``doc_id, text``; ``queries`` needs ``query_id, text``; ids
-    are bigint.  Returns ``query_id, rank, doc_id, score``.  Each distinct word
-    of a query counts once.  Null and empty texts match nothing and are matched
-    by nothing; a query's own document is a match like any other.  Of equal
+    are bigint, and rows without one are left out, as no result could name
+    them.  Returns ``query_id, rank, doc_id, score``.  Each distinct word of a
+    query counts once.  Null and empty texts match nothing and are matched by
+    nothing; a query's own document is a match like any other.  Of equal
     scores (to nine places) the smaller id ranks first.
 
     Document frequencies and lengths are counted over all documents, so scores
     from different shards compare.  Documents are dealt into shards of about
-    ``shard_rows`` and queries into blocks of about ``query_rows``; each task
-    indexes one shard, answers one block and returns k rows per query.
+    ``shard_postings`` pairs of a document and one of its words.  Each shard
+    is indexed once; all queries, as word hashes, then stream past it.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
     counts = written(
         docs.select("text").mapInArrow(_term_counts, "term bigint, df bigint, docs bigint, words bigint").groupBy("term")
         .agg(F.sum("df").alias("df"), F.sum("docs").alias("docs"), F.sum("words").alias("words")),
         "terms",
     )
-    total, words = counts.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    mean_words = max(1.0, words / max(1, total))
-    asked = queries.where("query_id is not null").select(F.col("query_id").cast("bigint").alias("query_id"), F.col("text").cast("string").alias("text"))
-    weighted = (
-        asked.mapInArrow(_query_terms, "query_id bigint, term bigint").join(counts.select("term", "df").where("df > 0"), "term")
-        .select("query_id", "term", F.log1p((F.lit(total) - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-        .groupBy("query_id").agg(F.collect_list(F.struct("term", "idf")).alias("terms"))
+    total, words, postings = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("docs", "words", "df"))).first()
+    shards = max(1, -(-postings // shard_postings))
+    asked = queries.where("query_id is not null").select(F.col("query_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"))
+    used = asked.mapInArrow(_query_terms, "id bigint, term bigint, uses bigint").join(counts.select("term", "df").where("df > 0"), "term")
+    known = used.groupBy("id").agg(F.collect_list(F.struct("term", "df")).alias("all"), F.max(F.struct("uses", "df", "term"))["term"].alias("most_used"))
+    known = written(known.select("id", "most_used", F.col("all.term").alias("terms"), F.col("all.df").alias("df")), "queries")
+    # Queries with the same most used word, and so mostly of one language, are answered together.
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    dealt = docs.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "text")
+    rows = dealt.unionByName(known.select("*", every.alias("shard")), allowMissingColumns=True)
+    found = (
+        rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", F.col("most_used").asc_nulls_first())
+        .mapInArrow(_answers(total, max(1.0, words / max(1, total)), k), "query_id bigint, doc_id bigint, score double")
     )
-    weighted = written(weighted, "queries")
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-weighted.count() // query_rows))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"), "doc_id", "text").select("*", every.alias("block"))
-    put = weighted.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"), "query_id", "terms")
-
-    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = {"query_id": [], "doc_id": [], "score": []}
-        if left.num_rows and right.num_rows:
-            left = left.combine_chunks()
-            raw, offsets = text_bytes(left["text"].chunk(0))
-            index = Shard(left["doc_id"].to_numpy(), [word_hashes(raw[i:j]) for i, j in zip(offsets[:-1], offsets[1:])], mean_words)
-            for batch in right.to_batches():
-                lists = batch.column("terms")
-                flat, cuts = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-                terms, idf = flat.field("term").to_numpy().view(np.uint64), flat.field("idf").to_numpy()
-                for q, i, j in zip(batch.column("query_id").to_pylist(), cuts[:-1], cuts[1:]):
-                    ids, scores = index.search(terms[i:j], idf[i:j], k)
-                    out["query_id"] += [q] * len(ids)
-                    out["doc_id"] += ids.tolist()
-                    out["score"] += scores.tolist()
-        return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "doc_id": pa.array(out["doc_id"], pa.int64()), "score": pa.array(out["score"], pa.float64())})
-
-    found = dealt.groupBy("shard", "block").cogroup(put.groupBy("shard", "block")).applyInArrow(answer, "query_id bigint, doc_id bigint, score double")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id"))
     return found.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
