@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstat.llm import collocations, exact_duplicates, html_text, languages, licenses, mixing, near_duplicates, packing, periodic_runs, search, secrets, toxicity, url_rules
+from revstat.sources.storage import run_folder
 from revstat.sources.tables import table
 
 
@@ -70,9 +71,13 @@ def _of_kinds(*kinds: str) -> Column:
     return F.filter("findings", lambda x: x["kind"].isin(*kinds))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document: counts per base kind, a digest of the base findings, and all spans."""
-    found, _ = secrets.secret_findings(table(spark, folder, "documents"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts per base kind, a digest of the base findings, and all spans.
+
+    ``ledger`` names the folder where scanned texts are recorded.  Give the same
+    one each time, and only new texts are scanned.
+    """
+    found = secrets.kept_findings(table(spark, folder, "documents"), ledger or run_folder(spark, "secrets"))
     counts = [F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
     base = _of_kinds(*secrets.BASE_KINDS)
     return found.select("doc_id", *counts, F.sha2(_spans(base), 256).alias("base_sha256"), _spans(F.col("findings")).alias("spans"))

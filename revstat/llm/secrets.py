@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstat.llm.tables import written
+from revstat.sources.storage import completed, next_numbered
 
 # Kind, pattern, the group whose length counts, and the least length that is reported.
 # A shorter match is dropped, but the text it covers is not searched again.
@@ -17,12 +19,14 @@ RULES = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 16),
     ("private_key", re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END (?:[A-Z]+ )*PRIVATE KEY-----)?"), 0, 1),
-    ("web_token", re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 30),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 30),
     ("url_login", re.compile(r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/@]{1,100}@"), 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
-RULES_VERSION = "1"
+# A changed rule changes the version, so texts are scanned anew.
+RULES_VERSION = hashlib.sha256(repr([(kind, p.pattern, p.flags, group, least) for kind, p, group, least in RULES]).encode()).hexdigest()[:12]
 FINDINGS = "array<struct<kind: string, start: bigint, stop: bigint>>"
+LEDGER = f"blob string, rules string, findings {FINDINGS}"
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -77,7 +81,24 @@ def secret_findings(docs: DataFrame, ledger: DataFrame | None = None) -> tuple[D
     """
     new = written(scan_new(docs, ledger), "findings")
     ledger = new if ledger is None else ledger.unionByName(new)
-    known = ledger.where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0)).select("blob", "findings")
+    return _joined(docs, ledger), ledger
+
+
+def kept_findings(docs: DataFrame, folder: str) -> DataFrame:
+    """Findings of every document, with the ledger kept in ``folder`` between runs.
+
+    Each run adds one numbered version with the texts that no earlier one holds
+    under the present rules.  A run that failed part way is left out.  Runs at
+    the same time may both scan a text; it still counts once.
+    """
+    spark = docs.sparkSession
+    runs = completed(spark, f"{folder}/version=*")
+    path = next_numbered(spark, folder)
+    scan_new(docs, spark.read.schema(LEDGER).parquet(*runs) if runs else None).write.parquet(path)
+    return _joined(docs, spark.read.schema(LEDGER).parquet(*runs, path))
+
+
+def _joined(docs: DataFrame, ledger: DataFrame) -> DataFrame:
+    known = ledger.where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0)).select("blob", "findings").dropDuplicates(["blob"])
     paths = docs.select("doc_id", F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("blob"))
-    found = paths.join(known, "blob", "left").select("doc_id", "blob", F.coalesce("findings", F.lit([]).cast(FINDINGS)).alias("findings"))
-    return found, ledger
+    return paths.join(known, "blob", "left").select("doc_id", "blob", F.coalesce("findings", F.lit([]).cast(FINDINGS)).alias("findings"))

@@ -24,27 +24,56 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in (6, 5, 4) if len(word) > n)]
 
 
-def chain_marginals(emission: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over many two-state chains of equal length.
+def _along(emission: np.ndarray, enter: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Log-odds of the toxic state at each place, given what reaches the first place of each row from before it."""
+    out = np.empty_like(emission)
+    out[:, 0] = emission[:, 0] + enter
+    for t in range(1, emission.shape[1]):
+        out[:, t] = emission[:, t] + _step(out[:, t - 1], toxic, clean)
+    return out
+
+
+def _step(a: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    return np.logaddexp(toxic[0], a + toxic[1]) - np.logaddexp(clean[0], a + clean[1])
+
+
+def _messages(emission: np.ndarray, follows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """``_along`` for chains that continue from row to row where ``follows`` is set.
+
+    All rows run at once.  Rows are run again while what the row before passes
+    on still changes, which for all but a few rows ends after the second time.
+    """
+    out, enter, rows = np.empty_like(emission), np.zeros(len(emission)), np.arange(len(emission))
+    while len(rows):
+        out[rows] = _along(emission[rows], enter[rows], toxic, clean)
+        passed = np.where(follows, _step(np.roll(out[:, -1], 1), toxic, clean), 0.0)
+        rows = np.flatnonzero(np.abs(passed - enter) > 1e-9)
+        enter[rows] = passed[rows]
+    return out
+
+
+def toxic_marginals(emission: np.ndarray, move: np.ndarray, follows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over many two-state chains laid out in rows of equal length.
 
     ``emission`` holds each token's log-odds of being toxic, ``move`` the 2x2
-    transition scores.  Returns the marginal of the toxic state per token and
-    the expected number of each transition.  Work is in log-odds, so long
-    chains do not underflow.
+    transition scores.  A row continues the chain of the row before it where
+    ``follows`` is set.  Returns the marginal of the toxic state per token, and
+    the log-odds up to each token and from each token on.  Work is in log-odds,
+    so long chains do not underflow.
     """
-    n, length = emission.shape
-    ahead, back = np.empty_like(emission), np.zeros_like(emission)
-    ahead[:, 0] = emission[:, 0]
-    for t in range(1, length):
-        a = ahead[:, t - 1]
-        ahead[:, t] = emission[:, t] + np.logaddexp(move[0, 1], a + move[1, 1]) - np.logaddexp(move[0, 0], a + move[1, 0])
-    for t in range(length - 2, -1, -1):
-        b = emission[:, t + 1] + back[:, t + 1]
-        back[:, t] = np.logaddexp(move[1, 0], b + move[1, 1]) - np.logaddexp(move[0, 0], b + move[0, 1])
-    a, b = ahead[:, :-1], emission[:, 1:] + back[:, 1:]
+    follows = np.zeros(len(emission), bool) if follows is None else follows
+    ahead = _messages(emission, follows, move[:, 1], move[:, 0])
+    back = _messages(emission[::-1, ::-1], np.roll(follows, -1)[::-1], move[1], move[0])[::-1, ::-1]
+    return 1 / (1 + np.exp(-np.clip(ahead + back - emission, -500, 500))), ahead, back
+
+
+def chain_marginals(emission: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marginals of separate chains, one per row, and the expected number of each transition."""
+    p, ahead, back = toxic_marginals(emission, move)
+    a, b = ahead[:, :-1], back[:, 1:]
     pair = np.stack([np.full_like(a, move[0, 0]), b + move[0, 1], a + move[1, 0], a + b + move[1, 1]])
     pair = np.exp(pair - pair.max(axis=0))
-    return 1 / (1 + np.exp(-np.clip(ahead + back, -500, 500))), (pair / pair.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
+    return p, (pair / pair.sum(axis=0)).sum(axis=(1, 2)).reshape(2, 2)
 
 
 @dataclass
@@ -170,14 +199,16 @@ def score_texts(texts: pa.Array, model: TokenModel | None) -> tuple[np.ndarray,
     at = coded.indices.to_numpy()
     bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
     emission = model.emission(coded.dictionary.to_pylist())
-    # Each text takes whole windows; the rest of its last window is padding.
+    # Each text is one chain over whole rows of the grid; the rest of its last row is padding.
     sizes = np.diff(bounds)
     rows = -(-sizes // WINDOW)
     first = np.concatenate([[0], np.cumsum(rows)]) * WINDOW
     place = np.arange(len(at)) + np.repeat(first[:-1] - bounds[:-1], sizes)
     grid = np.full(first[-1], PADDING)
     grid[place] = emission[at]
-    p = chain_marginals(grid.reshape(-1, WINDOW), model.move)[0].ravel()[place]
+    follows = np.ones(len(grid) // WINDOW, bool)
+    follows[first[:-1][sizes > 0] // WINDOW] = False
+    p = toxic_marginals(grid.reshape(-1, WINDOW), model.move, follows)[0].ravel()[place]
     filled = sizes > 0
     score[filled] = np.maximum.reduceat(p, bounds[:-1][filled]).round(6)
     hits = np.flatnonzero(p >= 0.5)
