@@ -58,9 +58,9 @@ def exact_duplicates(docs: DataFrame, capacity: int = 4096) -> DataFrame:
     Keys are 64-bit hashes.  An extendible directory splits them into buckets
     of at most ``capacity`` distinct keys, and the index rows are written in
     bucket order to the shared folder.  A key that occurs once is done.  For
-    the others the task that owns the bucket compares the texts themselves:
-    copies collapse before the shuffle, so a huge group sends one text per
-    task, and different texts under one key stay apart as a chain.
+    the others the texts themselves are compared: each text meets the index row
+    of its key, equal texts are counted, and different texts under one key stay
+    apart as a chain.
     """
     normal = without_spaces(F.col("text"))
     rows = written(
