@@ -9,6 +9,7 @@ from itertools import combinations
 import pandas as pd
 import pytest
 
+from revstat.operators.similarity import candidate_pairs
 from revstat.plans import estimates, graphs, learning, reviews as rplans, text as tplans
 from revstat.sources import tables
 
@@ -191,3 +192,13 @@ def test_star_model_beats_median(spark, sf001):
     mae = (test.predicted_stars - test.stars).abs().mean()
     base = (median - test.stars).abs().mean()
     assert mae <= 0.7 * base
+
+
+def test_candidates_meet_in_few_short_rows(spark):
+    """400 made-up pairs of word sets at 0.8: 36 words each, 32 of them shared."""
+    sets = [(2 * i + j, [f"w{i}-{n}" for n in range(4 * j, 36 + 4 * j)]) for i in range(400) for j in range(2)]
+    rows = spark.createDataFrame([(str(name).encode(), name, w) for name, w in sets], "set_key binary, name bigint, w array<string>")
+    found = candidate_pairs(rows, 0.7)
+    assert found.dtypes == [("a", "bigint"), ("b", "bigint")]
+    got = {tuple(r) for r in found.collect()}
+    assert got <= {(2 * i, 2 * i + 1) for i in range(400)} and len(got) >= 360
