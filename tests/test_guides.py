@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from revstat.operators import guides, models
@@ -78,3 +79,20 @@ def test_location_clusters(spark):
     got = {r.business_id: (r.cluster, round(r.center_latitude, 6)) for r in models.business_location_clusters(rows, k=2).collect()}
     assert len(got) == 10 and len(set(got.values())) == 2
     assert {v[1] for k, v in got.items() if k[0] == "a"} == {10.02}
+
+
+def test_best_unseen_skips_blocks_and_finds_the_same(monkeypatch):
+    """Of 40,000 businesses in made-up circles of taste, authors are compared with a small part."""
+    draw = np.random.default_rng(3)
+    circles = draw.normal(size=(100, 6))
+    factors = np.repeat(circles, 400, axis=0) + draw.normal(size=(40_000, 6)) * 0.02
+    a = circles[:50]
+    batch = pd.DataFrame({"uid": range(50), "a": list(a), "seen": [[i * 400] for i in range(50)], "iids": [[]] * 50, "scores": [[]] * 50, "settled": False})
+    offered = []
+    merge = models._merge_best
+    monkeypatch.setattr(models, "_merge_best", lambda ids, scores, row, *new: (offered.append(len(row)), merge(ids, scores, row, *new)))
+    (got,) = models._best_unseen(np.arange(40_000), factors, 0.0, 5)(iter([batch]))
+    scores = a @ factors.T
+    scores[np.arange(50), np.arange(50) * 400] = -np.inf
+    assert [list(x) for x in got["iids"]] == np.argsort(-scores, axis=1)[:, :5].tolist() and got["settled"].all()
+    assert sum(offered) < 0.1 * scores.size
