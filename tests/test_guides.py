@@ -96,3 +96,11 @@ def test_best_unseen_skips_blocks_and_finds_the_same(monkeypatch):
     scores[np.arange(50), np.arange(50) * 400] = -np.inf
     assert [list(x) for x in got["iids"]] == np.argsort(-scores, axis=1)[:, :5].tolist() and got["settled"].all()
     assert sum(offered) < 0.1 * scores.size
+
+
+def test_topics_are_fitted_on_written_word_counts(spark, monkeypatch):
+    plans, fit = [], models.LDA.fit
+    monkeypatch.setattr(models.LDA, "fit", lambda self, data: (plans.append(data._jdf.queryExecution().optimizedPlan().toString()), fit(self, data))[1])
+    reviews = spark.createDataFrame([(str(i), "pizza pasta" if i % 2 else "salon comb") for i in range(20)], "review_id string, text string")
+    models.review_topics(reviews, spark.createDataFrame([("the",)], "word string"), k=2, max_iter=2)
+    assert len(plans) == 1 and "UDF" not in plans[0] and "parquet" in plans[0]
